@@ -71,3 +71,21 @@ SELECT ledger_id, txn_id, txn_date,
                             / 4294967296.0) AS amount,
   category, is_recurrent, is_included
 FROM clean"""
+
+STREAM_MONTH_HEADLINE = f"""WITH {CASH_BLOCKS}, {_SUBMISSION_BLOCKS},
+appended AS (
+  SELECT g.* FROM signed g JOIN entry_checks c ON c.entry_id = g.txn_id
+  WHERE c.reason IS NULL AND g.txn_id NOT IN (SELECT txn_id FROM clean)
+),
+all_kept AS (
+  SELECT * FROM kept
+  UNION ALL
+  SELECT * FROM appended WHERE is_recurrent IN (true, false) AND is_included IN (true)
+)
+SELECT b.ledger_id,
+  CAST(-coalesce(sum(CASE WHEN k.amount < 0 THEN k.amount END), 0) AS DECIMAL(28,2)) AS spent,
+  CAST(coalesce(sum(k.amount), 0) AS DECIMAL(28,2)) AS balance
+FROM cash_books b
+LEFT JOIN all_kept k ON k.ledger_id = b.ledger_id
+  AND year(k.txn_date) = year(DATE :as_of) AND month(k.txn_date) = month(DATE :as_of)
+GROUP BY b.ledger_id"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -73,3 +74,14 @@ def cash_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holding_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "holding_edits")
+
+
+def read_if_present(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
+    """The stored table at ``path``, or None before its first write."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
+            return None
+        raise
