@@ -228,17 +228,46 @@ def heatmap_cells(cells: DataFrame, value: str = "net") -> DataFrame:
     )
 
 
+def pivot_column_names(categories: list[str]) -> list[str]:
+    """Column names for category values that stay distinct when compared
+    without case, as Spark resolves names: later clashes get ``#2``, ``#3``."""
+    seen: dict[str, int] = {}
+    names = []
+    for c in categories:
+        name = c
+        while name.lower() in seen:
+            seen[c.lower()] = seen.get(c.lower(), 1) + 1
+            name = f"{c} #{seen[c.lower()]}"
+        seen[name.lower()] = 1
+        names.append(name)
+    return names
+
+
+def observed_categories(totals: DataFrame) -> list[str]:
+    """The distinct categories of long-form totals, sorted by name.
+
+    Bounded like Spark's own pivot discovery by ``spark.sql.pivotMaxValues``:
+    more categories than that raise, and the long form is the one to use.
+    """
+    limit = int(totals.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    found = [r[0] for r in totals.select("category").distinct().orderBy("category").limit(limit + 1).collect()]
+    if len(found) > limit:
+        raise ValueError(f"more than {limit} categories to pivot; use the long form")
+    return found
+
+
 def category_pivot(totals: DataFrame, value: str, categories: list[str] | None = None) -> DataFrame:
     """Month-by-category matrix per book from long-form totals.
 
-    With ``categories`` the columns are fixed; without, Spark discovers the
-    observed categories (bounded by ``spark.sql.pivotMaxValues``), sorted by
-    name. Absent cells are NULL. The long form is the one that scales; the
-    matrix is for display.
+    With ``categories`` the columns are fixed; without, they are the observed
+    categories sorted by name. Absent cells are NULL. Category texts that
+    differ only in case get distinct column names (see ``pivot_column_names``).
+    The long form is the one that scales; the matrix is for display.
     """
-    grouped = totals.groupBy("ledger_id", "month")
-    pivoted = grouped.pivot("category", categories) if categories is not None else grouped.pivot("category")
-    return pivoted.agg(F.first(value))
+    if categories is None:
+        categories = observed_categories(totals)
+    wide = totals.groupBy("ledger_id", "month").pivot("category", categories).agg(F.first(value))
+    return wide.toDF("ledger_id", "month", *pivot_column_names(categories))
 
 
 def pivot_row_totals(wide: DataFrame, columns: list[str], name: str = "total") -> DataFrame:

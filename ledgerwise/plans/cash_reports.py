@@ -141,13 +141,11 @@ def category_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     with the month's row total across categories."""
     totals = cashflow.category_month_totals(kept_rows(spark, data_dir))
     wide = cashflow.category_pivot(totals, "net")
-    categories = [c for c in wide.columns if c not in ("ledger_id", "month")]
-    return cashflow.pivot_row_totals(wide, categories, "row_total")
+    return cashflow.pivot_row_totals(wide, wide.columns[2:], "row_total")
 
 
 def expense_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-by-category matrix of expenses; months without expenses are absent."""
     totals = cashflow.expense_category_month_totals(kept_rows(spark, data_dir))
     wide = cashflow.category_pivot(totals, "expenses")
-    categories = [c for c in wide.columns if c not in ("ledger_id", "month")]
-    return cashflow.pivot_row_totals(wide, categories, "row_total")
+    return cashflow.pivot_row_totals(wide, wide.columns[2:], "row_total")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerwise import schemas
 from ledgerwise.functions import month_start
 from ledgerwise.operators import cashflow, edits, entries, ingest, masking, ordering, portfolio
+from ledgerwise.plans import cash_reports, portfolio_reports
 from ledgerwise.plans.inputs import clean_ledger, clean_positions, parsed_cash, parsed_holdings
 from ledgerwise.session import run_folder
 from ledgerwise.sources import sinks, tables
@@ -222,3 +223,120 @@ def export_masked_ledger(spark: SparkSession, ledger: DataFrame, salt: str, out_
     return spark.read.parquet(out_path).select(
         "ledger_id", "txn_id", "txn_date", "amount", "category", "is_recurrent", "is_included"
     )
+
+
+def _append_new(spark: SparkSession, rows: DataFrame, path: str, key: str, partitioned: bool = True) -> None:
+    existing = tables.read_if_present(spark, path)
+    fresh = rows if existing is None else entries.not_yet_present(rows, existing, key)
+    writer = fresh.write.mode("append")
+    if partitioned:
+        writer = writer.partitionBy("ledger_id")
+    writer.parquet(path)
+
+
+def append_cash_entries(spark: SparkSession, data_dir: str, ledger_path: str, quarantine_path: str) -> None:
+    """Append accepted submissions to the stored ledger and rejected ones to
+    the quarantine, each entry id once; a rerun appends nothing."""
+    books = tables.books(spark, data_dir)
+    categories = tables.book_categories(spark, data_dir)
+    submitted = tables.cash_entries(spark, data_dir)
+    validated = entries.validate_cash_entries(submitted, books, categories)
+    rows = entries.cash_entries_to_rows(validated.where("reason IS NULL").drop("reason"), categories)
+    _append_new(spark, rows, ledger_path, "txn_id")
+    _append_new(spark, entries.cash_entry_rejects(validated), quarantine_path, "entry_id", partitioned=False)
+
+
+def apply_cash_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest the cash sheets, append the accepted submissions once, and
+    return the stored rows of the submitted entry ids."""
+    out = _out(spark, out_dir, "cash-entries")
+    ingest_cash_sheets(spark, data_dir, out)
+    append_cash_entries(spark, data_dir, f"{out}/ledger", f"{out}/cash_entry_quarantine")
+    ids = tables.cash_entries(spark, data_dir).select(F.col("entry_id").alias("txn_id")).distinct()
+    return read_ledger(spark, f"{out}/ledger").join(ids, "txn_id", "left_semi").select(*schemas.LEDGER_COLUMNS)
+
+
+def append_holding_entries(spark: SparkSession, data_dir: str, positions_path: str, quarantine_path: str) -> None:
+    books = tables.books(spark, data_dir)
+    categories = tables.book_categories(spark, data_dir)
+    validated = entries.validate_holding_entries(tables.holding_entries(spark, data_dir), books, categories)
+    rows = entries.holding_entries_to_rows(validated.where("reason IS NULL").drop("reason"))
+    _append_new(spark, rows, positions_path, "position_id")
+    _append_new(spark, entries.holding_entry_rejects(validated), quarantine_path, "entry_id", partitioned=False)
+
+
+def apply_holding_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest the portfolio sheets, append the accepted submissions once as
+    open positions, and return the stored rows of the submitted ids."""
+    out = _out(spark, out_dir, "holding-entries")
+    ingest_holding_sheets(spark, data_dir, out)
+    append_holding_entries(spark, data_dir, f"{out}/positions", f"{out}/holding_entry_quarantine")
+    ids = tables.holding_entries(spark, data_dir).select(F.col("entry_id").alias("position_id")).distinct()
+    return read_positions(spark, f"{out}/positions").join(ids, "position_id", "left_semi").select(
+        *schemas.POSITION_COLUMNS
+    )
+
+
+def merge_cash_log(spark: SparkSession, ledger_path: str, log: DataFrame) -> DataFrame:
+    """Merge an edit log into a stored ledger, rewriting only the books it
+    changes and clearing books left empty; the log itself is not written."""
+    stored = read_ledger(spark, ledger_path)
+    touched = edits.touched_books(stored, log, "txn_id")
+    merged = edits.apply_cash_changes(stored.join(touched, "ledger_id", "left_semi"), log)
+    sinks.save_books(spark, merged, ledger_path, touched)
+    return read_ledger(spark, ledger_path)
+
+
+def apply_cash_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest the cash sheets and merge the cash edit log into the stored ledger."""
+    out = _out(spark, out_dir, "cash-edits")
+    ingest_cash_sheets(spark, data_dir, out)
+    return merge_cash_log(spark, f"{out}/ledger", tables.cash_edits(spark, data_dir))
+
+
+def merge_holding_log(spark: SparkSession, positions_path: str, log: DataFrame) -> DataFrame:
+    stored = read_positions(spark, positions_path)
+    touched = edits.touched_books(stored, log, "position_id")
+    merged = edits.apply_holding_changes(stored.join(touched, "ledger_id", "left_semi"), log)
+    sinks.save_books(spark, merged, positions_path, touched)
+    return read_positions(spark, positions_path)
+
+
+def apply_holding_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest the portfolio sheets and merge the portfolio edit log into the stored positions."""
+    out = _out(spark, out_dir, "holding-edits")
+    ingest_holding_sheets(spark, data_dir, out)
+    return merge_holding_log(spark, f"{out}/positions", tables.holding_edits(spark, data_dir))
+
+
+def cash_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    as_of=None,
+    recurrent=cashflow.DEFAULT_RECURRENT,
+    include=cashflow.DEFAULT_INCLUDE,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Write the cash headline table and the monthly net series; return the headline."""
+    out = _out(spark, out_dir, "cash-dashboard")
+    headline = cash_reports.cash_dashboard(spark, data_dir, as_of, recurrent, include)
+    sinks.write_table(headline, f"{out}/cash_headline", partition_by=())
+    kept = cash_reports.kept_rows(spark, data_dir, recurrent, include)
+    sinks.write_table(cashflow.monthly_net_series(kept), f"{out}/monthly_net_series")
+    return spark.read.parquet(f"{out}/cash_headline")
+
+
+def investment_dashboard(spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
+    """Write the investment headline, position metrics and shares; return the headline."""
+    out = _out(spark, out_dir, "investment-dashboard")
+    sinks.write_table(portfolio_reports.investment_dashboard(spark, data_dir, as_of), f"{out}/investment_headline",
+                      partition_by=())
+    sinks.write_table(portfolio_reports.position_metrics(spark, data_dir), f"{out}/position_metrics")
+    sinks.write_table(portfolio_reports.portfolio_shares(spark, data_dir), f"{out}/portfolio_shares")
+    return spark.read.parquet(f"{out}/investment_headline")
+
+
+def masked_share_export(spark: SparkSession, data_dir: str, salt: str, out_dir: str | None = None) -> DataFrame:
+    """Write a masked copy of the clean ledger to its own folder and return it."""
+    out = _out(spark, out_dir, "masked-export")
+    return export_masked_ledger(spark, clean_ledger(spark, data_dir), salt, f"{out}/masked_ledger")

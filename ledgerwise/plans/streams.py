@@ -36,7 +36,7 @@ def stream_cash_entries(
     out = _out(spark, out_dir, "stream-cash-entries")
     if fresh:
         jobs.ingest_cash_sheets(spark, data_dir, out)
-    source = source or tables.table_path(data_dir, "cash_entries")
+    source = source or tables.stream_source(data_dir, "cash_entries")
     entry_streams.stream_cash_entries(
         spark, source, tables.books(spark, data_dir), tables.book_categories(spark, data_dir),
         f"{out}/ledger", f"{out}/cash_entry_quarantine", f"{out}/checkpoints/cash_entries",
@@ -56,7 +56,7 @@ def stream_holding_entries(
     out = _out(spark, out_dir, "stream-holding-entries")
     if fresh:
         jobs.ingest_holding_sheets(spark, data_dir, out)
-    source = source or tables.table_path(data_dir, "holding_entries")
+    source = source or tables.stream_source(data_dir, "holding_entries")
     entry_streams.stream_holding_entries(
         spark, source, tables.books(spark, data_dir), tables.book_categories(spark, data_dir),
         f"{out}/positions", f"{out}/holding_entry_quarantine", f"{out}/checkpoints/holding_entries",
@@ -76,7 +76,7 @@ def stream_cash_edits(
     if fresh:
         jobs.ingest_cash_sheets(spark, data_dir, out)
     edit_streams.stream_cash_edits(
-        spark, source or tables.table_path(data_dir, "cash_edits"), f"{out}/ledger",
+        spark, source or tables.stream_source(data_dir, "cash_edits"), f"{out}/ledger",
         f"{out}/cash_edit_state", f"{out}/checkpoints/cash_edits", files_per_batch=files_per_batch,
     )
     return jobs.read_ledger(spark, f"{out}/ledger")
@@ -91,7 +91,7 @@ def stream_holding_edits(
     if fresh:
         jobs.ingest_holding_sheets(spark, data_dir, out)
     edit_streams.stream_holding_edits(
-        spark, source or tables.table_path(data_dir, "holding_edits"), f"{out}/positions",
+        spark, source or tables.stream_source(data_dir, "holding_edits"), f"{out}/positions",
         f"{out}/holding_edit_state", f"{out}/checkpoints/holding_edits", files_per_batch=files_per_batch,
     )
     return jobs.read_positions(spark, f"{out}/positions")
@@ -104,7 +104,7 @@ def stream_monthly_balance(
     """Stream the raw cash sheets into stored monthly net totals."""
     out = _out(spark, out_dir, "stream-monthly-balance")
     monthly.stream_monthly_balance(
-        spark, source or tables.table_path(data_dir, "cash_rows"), tables.books(spark, data_dir),
+        spark, source or tables.stream_source(data_dir, "cash_rows"), tables.books(spark, data_dir),
         f"{out}/monthly_balance", f"{out}/checkpoints/monthly_balance", files_per_batch=files_per_batch,
     )
     return spark.read.schema(monthly.TOTALS_SCHEMA).parquet(f"{out}/monthly_balance").select(
@@ -124,7 +124,7 @@ def stream_month_headline(
     else:
         ledger = jobs.read_ledger(spark, f"{out}/ledger")
     monthly.stream_month_headline(
-        spark, source or tables.table_path(data_dir, "cash_entries"), ledger, tables.books(spark, data_dir),
+        spark, source or tables.stream_source(data_dir, "cash_entries"), ledger, tables.books(spark, data_dir),
         tables.book_categories(spark, data_dir), as_of, f"{out}/month_headline",
         f"{out}/checkpoints/month_headline", files_per_batch=files_per_batch,
     )

@@ -22,6 +22,12 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def stream_source(data_dir: str, name: str) -> str:
+    """A stream source for a stored table, whether it is one file or a folder
+    of files: a glob on its name (file stream sources need a folder or a glob)."""
+    return table_path(data_dir, name) + "*"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the stored source tables with its declared schema."""
     schema = schemas.TABLES[name]
