@@ -23,17 +23,17 @@ _WHITE_SPACE = " \t\n\r\f\u000b"
 # Optional time of day after a date, dropped on read.
 _TIME_SUFFIX = r" \d{1,2}:\d{2}:\d{2}$"
 
-# Accepted date spellings, tried in this order: year-month-day with dashes or
-# slashes (4-digit year, 1-2 digit month and day), yyyymmdd, yy/m/d meaning
-# 20yy, and m/d/yyyy.
-DATE_FORMATS = ("yyyy-M-d", "yyyy/M/d", "yyyyMMdd", "yy/M/d", "M/d/yyyy")
-# The digit counts the spellings allow; the formats alone would also take a
-# three-digit day.
-_DATE_SHAPE = (
-    r"^(\d{4}-\d{1,2}-\d{1,2}|\d{4}/\d{1,2}/\d{1,2}|\d{8}"
-    r"|\d{2}/\d{1,2}/\d{1,2}|\d{1,2}/\d{1,2}/\d{4})$"
+# Accepted date spellings and their formats, tried in this order:
+# year-month-day with dashes or slashes (4-digit year, 1-2 digit month and
+# day), yyyymmdd, yy/m/d meaning 20yy, and m/d/yyyy. Year 0000 is no
+# calendar year.
+DATE_SPELLINGS = (
+    (r"^(?!0000)\d{4}-\d{1,2}-\d{1,2}$", "yyyy-M-d"),
+    (r"^(?!0000)\d{4}/\d{1,2}/\d{1,2}$", "yyyy/M/d"),
+    (r"^(?!0000)\d{8}$", "yyyyMMdd"),
+    (r"^\d{2}/\d{1,2}/\d{1,2}$", "yy/M/d"),
+    (r"^\d{1,2}/\d{1,2}/(?!0000)\d{4}$", "M/d/yyyy"),
 )
-_FIRST_DAY = "0001-01-01"
 
 # A plain decimal: optional minus, digits, optionally a point and one or two
 # digits. Sixteen integer digits is the most that decimal(18,2) holds.
@@ -77,8 +77,13 @@ def date_from_text(text: Column | str) -> Column:
     Only real calendar dates parse: ``2021-02-30`` and ``0000-00-00`` do not.
     """
     t = _col(text)
-    parsed = F.coalesce(*(F.try_to_date(t, fmt) for fmt in DATE_FORMATS))
-    return F.when(t.rlike(_DATE_SHAPE) & (parsed >= F.lit(_FIRST_DAY).cast("date")), parsed)
+    # Each text goes to the one format its shape allows, so a parse only
+    # fails for an impossible calendar date, never for a wrong spelling.
+    parsed = None
+    for shape, fmt in DATE_SPELLINGS:
+        branch = F.try_to_date(t, fmt)
+        parsed = F.when(t.rlike(shape), branch) if parsed is None else parsed.when(t.rlike(shape), branch)
+    return parsed
 
 
 def parse_date(c: Column | str) -> Column:
@@ -99,11 +104,10 @@ def parse_amount(c: Column | str) -> Column:
 def flag_from_text(text: Column | str) -> Column:
     """true/false in any letter case, or a number with nonzero meaning true."""
     t = _col(text)
-    word = F.lower(t)
     return (
-        F.when(word == "true", F.lit(True))
-        .when(word == "false", F.lit(False))
-        .when(t.rlike(NUMBER_PATTERN), t.cast("double") != 0)
+        F.when(t.rlike(NUMBER_PATTERN), t.cast("double") != 0)
+        .when(t.rlike("^(?i)true$"), F.lit(True))
+        .when(t.rlike("^(?i)false$"), F.lit(False))
     )
 
 

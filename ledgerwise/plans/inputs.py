@@ -9,7 +9,8 @@ from ledgerwise.sources import tables
 
 
 def parsed_cash(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.parse_cash_rows(tables.cash_rows(spark, data_dir), tables.books(spark, data_dir))
+    raw = tables.spread(tables.cash_rows(spark, data_dir))
+    return ingest.parse_cash_rows(raw, tables.books(spark, data_dir))
 
 
 def clean_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +19,8 @@ def clean_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parsed_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.parse_holding_rows(tables.holding_rows(spark, data_dir), tables.books(spark, data_dir))
+    raw = tables.spread(tables.holding_rows(spark, data_dir))
+    return ingest.parse_holding_rows(raw, tables.books(spark, data_dir))
 
 
 def clean_positions(spark: SparkSession, data_dir: str) -> DataFrame:

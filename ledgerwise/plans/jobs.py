@@ -72,7 +72,7 @@ def nightly_cash_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
     out = _out(spark, out_dir, "nightly-cash")
     books = tables.books(spark, data_dir)
     categories = tables.book_categories(spark, data_dir)
-    parsed = parsed_cash(spark, data_dir)
+    parsed = parsed_cash(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     clean = ingest.clean_cash_rows(parsed)
     sinks.write_table(ingest.cash_rejects(parsed), f"{out}/cash_sheet_quarantine", partition_by=())
     validated = entries.validate_cash_entries(tables.cash_entries(spark, data_dir), books, categories)
@@ -80,6 +80,7 @@ def nightly_cash_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
     appended = entries.accepted_cash_rows(tables.cash_entries(spark, data_dir), books, categories, clean)
     final = edits.apply_cash_changes(clean.unionByName(appended), tables.cash_edits(spark, data_dir))
     sinks.write_table(final, f"{out}/ledger")
+    parsed.unpersist()
     stored = read_ledger(spark, f"{out}/ledger")
     kept = cashflow.flag_filter(stored)
     sinks.write_table(cashflow.monthly_balance(kept), f"{out}/monthly_balance")
@@ -93,7 +94,7 @@ def nightly_portfolio_refresh(spark: SparkSession, data_dir: str, out_dir: str |
     out = _out(spark, out_dir, "nightly-portfolio")
     books = tables.books(spark, data_dir)
     categories = tables.book_categories(spark, data_dir)
-    parsed = parsed_holdings(spark, data_dir)
+    parsed = parsed_holdings(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     clean = ingest.clean_holding_rows(parsed)
     sinks.write_table(ingest.holding_rejects(parsed), f"{out}/holding_sheet_quarantine", partition_by=())
     validated = entries.validate_holding_entries(tables.holding_entries(spark, data_dir), books, categories)
@@ -103,6 +104,7 @@ def nightly_portfolio_refresh(spark: SparkSession, data_dir: str, out_dir: str |
     appended = entries.accepted_position_rows(tables.holding_entries(spark, data_dir), books, categories, clean)
     final = edits.apply_holding_changes(clean.unionByName(appended), tables.holding_edits(spark, data_dir))
     sinks.write_table(final, f"{out}/positions")
+    parsed.unpersist()
     stored = read_positions(spark, f"{out}/positions")
     sinks.write_table(portfolio.position_metrics(stored), f"{out}/position_metrics")
     active = portfolio.active_positions(stored)
@@ -210,7 +212,7 @@ def incremental_monthly_totals(spark: SparkSession, data_dir: str, out_dir: str
     cash edit log by recomputing only the touched book-months."""
     out = _out(spark, out_dir, "monthly-totals")
     totals_path = f"{out}/monthly_totals"
-    ledger = clean_ledger(spark, data_dir)
+    ledger = ingest_cash_sheets(spark, data_dir, out)
     sinks.write_table(cashflow.monthly_balance(cashflow.flag_filter(ledger)), totals_path)
     return refresh_monthly_totals(spark, ledger, tables.cash_edits(spark, data_dir), totals_path)
 
@@ -228,10 +230,10 @@ def export_masked_ledger(spark: SparkSession, ledger: DataFrame, salt: str, out_
 def _append_new(spark: SparkSession, rows: DataFrame, path: str, key: str, partitioned: bool = True) -> None:
     existing = tables.read_if_present(spark, path)
     fresh = rows if existing is None else entries.not_yet_present(rows, existing, key)
-    writer = fresh.write.mode("append")
     if partitioned:
-        writer = writer.partitionBy("ledger_id")
-    writer.parquet(path)
+        sinks.append_table(fresh, path)
+    else:
+        fresh.write.mode("append").parquet(path)
 
 
 def append_cash_entries(spark: SparkSession, data_dir: str, ledger_path: str, quarantine_path: str) -> None:

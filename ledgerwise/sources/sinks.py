@@ -11,6 +11,7 @@ reads back as no rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,16 +30,27 @@ def partition_folder(path: str, ledger_id: str) -> str:
     return f"{path.rstrip('/')}/ledger_id={name}"
 
 
+def by_book(df: DataFrame) -> DataFrame:
+    """Cluster rows by book before a book-partitioned write.
+
+    Without it every task writes a small file for every book it holds. The
+    ``rebalance`` hint shuffles rows by book and lets adaptive execution
+    split a book too big for one task and merge small ones, so a hot book is
+    written by several tasks and small books share none.
+    """
+    return df.hint("rebalance", "ledger_id")
+
+
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("ledger_id",)) -> None:
     """Replace a whole table (a full rebuild; a rerun gives the same files' rows)."""
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def append_table(df: DataFrame, path: str) -> None:
-    df.write.mode("append").partitionBy("ledger_id").parquet(path)
+    by_book(df).write.mode("append").partitionBy("ledger_id").parquet(path)
 
 
 def save_books(spark: SparkSession, rows: DataFrame, path: str, books_written: DataFrame) -> None:
@@ -48,6 +60,9 @@ def save_books(spark: SparkSession, rows: DataFrame, path: str, books_written: D
     but without rows are cleared. Other books' files stay as they are.
     """
     schema_without_book = StructType([f for f in rows.schema.fields if f.name != "ledger_id"])
+    # The rows are computed once for both uses below; a lost block is
+    # recomputed from the same inputs.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     # Decided before writing: ``rows`` may read the very table being replaced.
     emptied = [
         r[0]
@@ -56,12 +71,16 @@ def save_books(spark: SparkSession, rows: DataFrame, path: str, books_written: D
         .join(rows.select("ledger_id").distinct(), "ledger_id", "left_anti")
         .collect()
     ]
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ledger_id")
-        .parquet(path)
-    )
+    try:
+        (
+            by_book(rows)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("ledger_id")
+            .parquet(path)
+        )
+    finally:
+        rows.unpersist()
     for ledger_id in emptied:
         spark.createDataFrame([], schema_without_book).write.mode("overwrite").parquet(
             partition_folder(path, ledger_id)

@@ -50,6 +50,20 @@ def read_sheet_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it has fewer input splits than cores.
+
+    A raw export stored as one file with one row group is read by a single
+    task, and parsing its text cells would then run on one core. A scan that
+    already has as many splits as cores (any large input) is left as it is,
+    so no shuffle is added where the input is already parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def books(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "books")
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwise import schemas
 from ledgerwise.operators import entries
+from ledgerwise.sources import sinks
 from ledgerwise.sources.tables import read_if_present
 from ledgerwise.streaming.runner import file_stream, run_to_end, start_batches
 
@@ -21,10 +22,10 @@ from ledgerwise.streaming.runner import file_stream, run_to_end, start_batches
 def _append_new(spark: SparkSession, rows: DataFrame, path: str, key: str, partitioned: bool) -> None:
     existing = read_if_present(spark, path)
     fresh = rows if existing is None else entries.not_yet_present(rows, existing, key)
-    writer = fresh.write.mode("append")
     if partitioned:
-        writer = writer.partitionBy("ledger_id")
-    writer.parquet(path)
+        sinks.append_table(fresh, path)
+    else:
+        fresh.write.mode("append").parquet(path)
 
 
 def stream_cash_entries(
