@@ -276,3 +276,17 @@ def pivot_row_totals(wide: DataFrame, columns: list[str], name: str = "total") -
     for c in columns:
         total = total + F.coalesce(F.col(f"`{c}`"), F.lit(0))
     return wide.withColumn(name, total)
+
+
+def recurring_spend_share(kept: DataFrame) -> DataFrame:
+    """Expenses of recurring and one-off movements per book and month with at
+    least one expense, both as positive amounts, and the recurring share of
+    their total (NULL when the total is 0)."""
+    spent = dated(expense_rows(kept)).groupBy("ledger_id", month_start("txn_date").alias("month")).agg(
+        (-sum0(F.when(F.col("is_recurrent"), F.col("amount")))).alias("recurring"),
+        (-sum0(F.when(~F.col("is_recurrent"), F.col("amount")))).alias("one_off"),
+    )
+    total = (F.col("recurring") + F.col("one_off")).cast("double")
+    return spent.withColumn(
+        "recurring_share", F.when(total != 0, F.col("recurring").cast("double") / total)
+    )

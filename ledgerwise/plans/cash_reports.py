@@ -149,3 +149,8 @@ def expense_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = cashflow.expense_category_month_totals(kept_rows(spark, data_dir))
     wide = cashflow.category_pivot(totals, "expenses")
     return cashflow.pivot_row_totals(wide, wide.columns[2:], "row_total")
+
+
+def recurring_spend_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurring and one-off spending per book and month, and the recurring share."""
+    return cashflow.recurring_spend_share(kept_rows(spark, data_dir))

@@ -226,3 +226,14 @@ scale AS (SELECT ledger_id, min(net) AS lo, max(net) AS hi FROM cells GROUP BY 1
 SELECT c.ledger_id, c.month, c.category, c.net,
   CASE WHEN s.hi <> s.lo THEN CAST(c.net - s.lo AS DOUBLE) / CAST(s.hi - s.lo AS DOUBLE) END AS scaled
 FROM cells c JOIN scale s ON s.ledger_id = c.ledger_id"""
+
+RECURRING_SPEND_SHARE = f"""WITH {CASH_BLOCKS},
+s AS (
+  SELECT ledger_id, CAST(date_trunc('month', txn_date) AS DATE) AS month,
+    CAST(-coalesce(sum(amount) FILTER (WHERE is_recurrent), 0) AS DECIMAL(28,2)) AS recurring,
+    CAST(-coalesce(sum(amount) FILTER (WHERE NOT is_recurrent), 0) AS DECIMAL(28,2)) AS one_off
+  FROM kept WHERE txn_date IS NOT NULL AND amount < 0 GROUP BY 1, 2
+)
+SELECT *, CASE WHEN recurring + one_off <> 0
+               THEN CAST(recurring AS DOUBLE) / CAST(recurring + one_off AS DOUBLE) END AS recurring_share
+FROM s"""

@@ -31,6 +31,7 @@ CASES = [
     ("expense_category_month_totals", {}),
     ("category_with_balance", {}),
     ("category_heatmap_cells", {}),
+    ("recurring_spend_share", {}),
 ]
 
 FOLDERS = [f for f in ("sf0.001", "odd") if os.path.isdir(data_dir(f))]
