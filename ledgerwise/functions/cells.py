@@ -16,23 +16,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A cell counts as empty when it is NULL or holds only white space.
-_BLANK = r"^\s*$"
+# A cell counts as empty when it is NULL or holds only these characters.
 _WHITE_SPACE = " \t\n\r\f\u000b"
 
 # Optional time of day after a date, dropped on read.
 _TIME_SUFFIX = r" \d{1,2}:\d{2}:\d{2}$"
 
-# Accepted date spellings and their formats, tried in this order:
-# year-month-day with dashes or slashes (4-digit year, 1-2 digit month and
-# day), yyyymmdd, yy/m/d meaning 20yy, and m/d/yyyy. Year 0000 is no
-# calendar year.
+# Accepted date spellings, tried in this order, each with its rewrite to
+# year-month-day text: year-month-day with dashes or slashes (4-digit year,
+# 1-2 digit month and day), yyyymmdd, yy/m/d meaning 20yy, and m/d/yyyy.
+# Year 0000 is no calendar year.
 DATE_SPELLINGS = (
-    (r"^(?!0000)\d{4}-\d{1,2}-\d{1,2}$", "yyyy-M-d"),
-    (r"^(?!0000)\d{4}/\d{1,2}/\d{1,2}$", "yyyy/M/d"),
-    (r"^(?!0000)\d{8}$", "yyyyMMdd"),
-    (r"^\d{2}/\d{1,2}/\d{1,2}$", "yy/M/d"),
-    (r"^\d{1,2}/\d{1,2}/(?!0000)\d{4}$", "M/d/yyyy"),
+    (r"^(?!0000)(\d{4})-(\d{1,2})-(\d{1,2})$", None),
+    (r"^(?!0000)(\d{4})/(\d{1,2})/(\d{1,2})$", "$1-$2-$3"),
+    (r"^(?!0000)(\d{4})(\d{2})(\d{2})$", "$1-$2-$3"),
+    (r"^(\d{2})/(\d{1,2})/(\d{1,2})$", "20$1-$2-$3"),
+    (r"^(\d{1,2})/(\d{1,2})/(?!0000)(\d{4})$", "$3-$1-$2"),
 )
 
 # A plain decimal: optional minus, digits, optionally a point and one or two
@@ -50,7 +49,7 @@ def _col(c: Column | str) -> Column:
 def is_blank(c: Column | str) -> Column:
     """True when the cell is NULL or only white space."""
     c = _col(c)
-    return c.isNull() | c.rlike(_BLANK)
+    return c.isNull() | (F.btrim(c, F.lit(_WHITE_SPACE)) == "")
 
 
 def all_blank(*cols: Column | str) -> Column:
@@ -77,13 +76,14 @@ def date_from_text(text: Column | str) -> Column:
     Only real calendar dates parse: ``2021-02-30`` and ``0000-00-00`` do not.
     """
     t = _col(text)
-    # Each text goes to the one format its shape allows, so a parse only
-    # fails for an impossible calendar date, never for a wrong spelling.
-    parsed = None
-    for shape, fmt in DATE_SPELLINGS:
-        branch = F.try_to_date(t, fmt)
-        parsed = F.when(t.rlike(shape), branch) if parsed is None else parsed.when(t.rlike(shape), branch)
-    return parsed
+    # Each spelling is rewritten to year-month-day text, which Spark's own
+    # date cast reads without a formatter; the cast gives NULL for an
+    # impossible date such as 2021-02-30.
+    ymd = None
+    for shape, rewrite in DATE_SPELLINGS:
+        branch = t if rewrite is None else F.regexp_replace(t, shape, rewrite)
+        ymd = F.when(t.rlike(shape), branch) if ymd is None else ymd.when(t.rlike(shape), branch)
+    return ymd.try_cast("date")
 
 
 def parse_date(c: Column | str) -> Column:
