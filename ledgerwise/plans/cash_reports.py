@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerwise.functions import format_money, month_bounds
 from ledgerwise.operators import cashflow, ingest
 from ledgerwise.plans.inputs import clean_ledger, parsed_cash
+from ledgerwise.session import reliable
 from ledgerwise.sources import tables
 
 
@@ -139,14 +140,16 @@ def category_heatmap_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-by-category matrix of net amounts, one column per observed category,
     with the month's row total across categories."""
-    totals = cashflow.category_month_totals(kept_rows(spark, data_dir))
+    # The small long form is stored once: category discovery and the pivot
+    # both read it instead of each parsing the raw sheets.
+    totals = reliable(cashflow.category_month_totals(kept_rows(spark, data_dir)))
     wide = cashflow.category_pivot(totals, "net")
     return cashflow.pivot_row_totals(wide, wide.columns[2:], "row_total")
 
 
 def expense_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-by-category matrix of expenses; months without expenses are absent."""
-    totals = cashflow.expense_category_month_totals(kept_rows(spark, data_dir))
+    totals = reliable(cashflow.expense_category_month_totals(kept_rows(spark, data_dir)))
     wide = cashflow.category_pivot(totals, "expenses")
     return cashflow.pivot_row_totals(wide, wide.columns[2:], "row_total")
 

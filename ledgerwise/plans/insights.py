@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerwise.operators import irr, masking, sketches, suggest
 from ledgerwise.plans.cash_reports import kept_rows
 from ledgerwise.plans.inputs import clean_ledger, clean_positions
+from ledgerwise.session import reliable
 from ledgerwise.sources import tables
 
 
@@ -33,7 +34,10 @@ def book_money_weighted_return(
 def suggest_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category from the book's domain for each uncategorised or off-domain
     movement, learnt from the book's categorised movements."""
-    return suggest.suggest_categories(clean_ledger(spark, data_dir), tables.book_categories(spark, data_dir))
+    # Training, scoring and the list of targets all read the same rows, so
+    # the parsed columns they need are stored once.
+    rows = reliable(clean_ledger(spark, data_dir).select("ledger_id", "txn_id", "category", "description"))
+    return suggest.suggest_categories(rows, tables.book_categories(spark, data_dir))
 
 
 def masked_share_export(spark: SparkSession, data_dir: str, salt: str) -> DataFrame:
