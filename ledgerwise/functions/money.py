@@ -47,11 +47,13 @@ def format_money(value: Column | str, symbol: Column | str) -> Column:
 def format_pct(value: Column | str) -> Column:
     """Percentage text with exactly one decimal, rounded half-even: ``12.5%``.
 
-    The value is rounded as a decimal first, because ``format_string`` on a
-    double rounds half-up; a value that rounds to zero prints as ``0.0%``.
+    ``bround`` rounds first, because ``format_string`` on a double rounds
+    half-up; a value that rounds to zero prints as ``0.0%``, never ``-0.0%``.
+    Any finite double is accepted, however large.
     """
-    v = F.bround(_col(value).cast("decimal(38,10)"), 1)
-    return F.when(v.isNotNull(), F.concat(v.cast("decimal(38,1)").cast("string"), F.lit("%")))
+    v = F.bround(_col(value), 1)
+    v = F.when(v == 0, F.lit(0.0)).otherwise(v)
+    return F.when(v.isNotNull(), F.concat(F.format_string("%.1f", v), F.lit("%")))
 
 
 def mask_factor(salt: str, key: Column | str) -> Column:

@@ -107,9 +107,12 @@ def test_money_text_matches_half_even_rounding(spark, values):
 
 
 def test_share_text_examples(spark):
-    df = spark.createDataFrame([(12.5,), (0.0,), (-3.2,), (12.25,), (12.35,), (-0.04,), (None,)], "v double")
+    df = spark.createDataFrame(
+        [(12.5,), (0.0,), (-3.2,), (12.25,), (12.35,), (-0.04,), (None,), (1e30,)], "v double"
+    )
     got = [r.t for r in df.select(format_pct("v").alias("t")).collect()]
-    assert got == ["12.5%", "0.0%", "-3.2%", "12.2%", "12.4%", "0.0%", None]
+    assert got[:7] == ["12.5%", "0.0%", "-3.2%", "12.2%", "12.4%", "0.0%", None]
+    assert got[7].endswith(".0%") and got[7].startswith("1000000000000000")
 
 
 @pytest.mark.parametrize("value,text", [(Decimal("1260.40"), "€1,260"), (Decimal("-250"), "€-250"),
