@@ -24,13 +24,25 @@ from ledgerwise.session import run_folder
 from ledgerwise.sources import sinks, tables
 
 
+# Schemas of the stored monthly totals and masked copies.
+TOTALS = "ledger_id string, month date, net decimal(28,2)"
+MASKED = (
+    "ledger_id string, txn_id bigint, txn_date date, amount double, category string, "
+    "is_recurrent boolean, is_included boolean"
+)
+
+
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """A stored clean ledger, columns in ledger order."""
-    return spark.read.parquet(path).select(*schemas.LEDGER_COLUMNS)
+    """A stored clean ledger, columns in ledger order.
+
+    The declared schema also types the book folders' names, so a book id that
+    looks like a number stays text.
+    """
+    return spark.read.schema(schemas.LEDGER).parquet(path).select(*schemas.LEDGER_COLUMNS)
 
 
 def read_positions(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*schemas.POSITION_COLUMNS)
+    return spark.read.schema(schemas.POSITIONS).parquet(path).select(*schemas.POSITION_COLUMNS)
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -114,14 +126,14 @@ def nightly_portfolio_refresh(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def _saved_books(spark: SparkSession, path: str) -> DataFrame:
-    saved = spark.read.parquet(path)
+    saved = spark.read.schema(sinks.SAVED_BOOKS).parquet(path)
     return saved.select(
         "ledger_id", "row_order", "txn_id", "date", "amount", "category", "description", "recurrent", "include"
     )
 
 
 def _saved_portfolios(spark: SparkSession, path: str) -> DataFrame:
-    saved = spark.read.parquet(path)
+    saved = spark.read.schema(sinks.SAVED_PORTFOLIOS).parquet(path)
     return saved.select(
         "ledger_id",
         "row_order",
@@ -201,10 +213,10 @@ def refresh_monthly_totals(spark: SparkSession, ledger: DataFrame, log: DataFram
     fresh = cashflow.monthly_balance(cashflow.flag_filter(merged)).join(
         touched, ["ledger_id", "month"], "left_semi"
     )
-    stored = spark.read.parquet(totals_path).select("ledger_id", "month", "net")
+    stored = spark.read.schema(TOTALS).parquet(totals_path).select("ledger_id", "month", "net")
     unchanged = stored.join(books, "ledger_id", "left_semi").join(touched, ["ledger_id", "month"], "left_anti")
     sinks.save_books(spark, unchanged.unionByName(fresh), totals_path, books)
-    return spark.read.parquet(totals_path).select("ledger_id", "month", "net")
+    return spark.read.schema(TOTALS).parquet(totals_path).select("ledger_id", "month", "net")
 
 
 def incremental_monthly_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -222,7 +234,7 @@ def export_masked_ledger(spark: SparkSession, ledger: DataFrame, salt: str, out_
     if source_path is not None and out_path.rstrip("/") == source_path.rstrip("/"):
         raise ValueError("the masked copy must not be written over the source ledger")
     sinks.write_table(masking.mask_ledger(ledger, salt), out_path)
-    return spark.read.parquet(out_path).select(
+    return spark.read.schema(MASKED).parquet(out_path).select(
         "ledger_id", "txn_id", "txn_date", "amount", "category", "is_recurrent", "is_included"
     )
 

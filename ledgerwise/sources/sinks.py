@@ -18,6 +18,18 @@ from pyspark.sql.types import StructType
 
 from ledgerwise.functions import date_from_text, flag_int
 
+# Storage form of saved books and portfolios, as written by the two
+# ``*_storage_form`` functions below.
+SAVED_BOOKS = (
+    "ledger_id string, row_order int, txn_id bigint, date string, amount decimal(18,2), "
+    "category string, description string, recurrent int, include int"
+)
+SAVED_PORTFOLIOS = (
+    "ledger_id string, row_order int, position_id bigint, investment string, platform string, "
+    "asset_type string, opening_date string, amount_opening decimal(18,2), closing_date string, "
+    "amount_closing decimal(18,2), comments string"
+)
+
 # Characters Spark escapes in partition folder names, as %XX.
 _ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
 

@@ -48,18 +48,19 @@ def apply_batch(
     spark: SparkSession,
     batch: DataFrame,
     key: str,
-    columns: tuple[str, ...],
+    table_schema: StructType,
     true_by_default: tuple[str, ...],
     table_path: str,
     state_path: str,
 ) -> None:
     """Apply one batch of changes to the table and the winners' state."""
-    state = read_if_present(spark, state_path)
+    columns = tuple(f.name for f in table_schema.fields)
+    state = read_if_present(spark, state_path, batch.schema)
     newer = newer_changes(batch, state, key).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if newer.isEmpty():
             return
-        table = spark.read.parquet(table_path).select(*columns)
+        table = spark.read.schema(table_schema).parquet(table_path).select(*columns)
         keys = newer.select(key)
         held = table.join(keys, key, "left_semi").select("ledger_id")
         named = newer.select("ledger_id")
@@ -88,7 +89,7 @@ def _stream_edits(
     edits_path: str,
     schema: StructType,
     key: str,
-    columns: tuple[str, ...],
+    table_schema: StructType,
     true_by_default: tuple[str, ...],
     table_path: str,
     state_path: str,
@@ -97,7 +98,7 @@ def _stream_edits(
     until_caught_up: bool,
 ):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(spark, batch, key, columns, true_by_default, table_path, state_path)
+        apply_batch(spark, batch, key, table_schema, true_by_default, table_path, state_path)
 
     stream = file_stream(spark, edits_path, schema, files_per_batch)
     query = start_batches(stream, handle, checkpoint, until_caught_up)
@@ -117,7 +118,7 @@ def stream_cash_edits(
 ):
     """Keep the ledger at ``ledger_path`` merged with a streaming cash edit log."""
     return _stream_edits(
-        spark, edits_path, schemas.CASH_EDITS, edits.CASH_KEY, schemas.LEDGER_COLUMNS,
+        spark, edits_path, schemas.CASH_EDITS, edits.CASH_KEY, schemas.LEDGER,
         ("is_recurrent", "is_included"), ledger_path, state_path, checkpoint, files_per_batch, until_caught_up,
     )
 
@@ -133,6 +134,6 @@ def stream_holding_edits(
 ):
     """Keep the positions at ``positions_path`` merged with a streaming portfolio edit log."""
     return _stream_edits(
-        spark, edits_path, schemas.HOLDING_EDITS, edits.HOLDING_KEY, schemas.POSITION_COLUMNS,
+        spark, edits_path, schemas.HOLDING_EDITS, edits.HOLDING_KEY, schemas.POSITIONS,
         (), positions_path, state_path, checkpoint, files_per_batch, until_caught_up,
     )
