@@ -2,7 +2,7 @@
 
 from ledgerwise.plans.cash_reports_sql import CASH_BLOCKS
 from ledgerwise.plans.portfolio_reports_sql import HOLDING_BLOCKS
-from ledgerwise.plans.updates_sql import _HOLDING_SUBMISSIONS, _SUBMISSION_BLOCKS
+from ledgerwise.plans.updates_sql import HOLDING_SUBMISSION_BLOCKS, SUBMISSION_BLOCKS
 
 _MERGED = """
 log AS (SELECT DISTINCT * FROM cash_edits),
@@ -15,7 +15,7 @@ merged AS (
   FROM winner WHERE op <> 'delete'
 )"""
 
-NIGHTLY_CASH_REFRESH = f"""WITH {CASH_BLOCKS}, {_SUBMISSION_BLOCKS},
+NIGHTLY_CASH_REFRESH = f"""WITH {CASH_BLOCKS}, {SUBMISSION_BLOCKS},
 appended AS (
   SELECT g.* FROM signed g JOIN entry_checks c ON c.entry_id = g.txn_id
   WHERE c.reason IS NULL AND g.txn_id NOT IN (SELECT txn_id FROM clean)
@@ -49,7 +49,7 @@ hmerged AS (
   FROM hwinner WHERE op <> 'delete'
 )"""
 
-NIGHTLY_PORTFOLIO_REFRESH = f"""WITH {HOLDING_BLOCKS}, {_HOLDING_SUBMISSIONS},
+NIGHTLY_PORTFOLIO_REFRESH = f"""WITH {HOLDING_BLOCKS}, {HOLDING_SUBMISSION_BLOCKS},
 happended AS (
   SELECT r.* FROM hrows r JOIN hchecks c ON c.entry_id = r.position_id
   WHERE c.reason IS NULL AND r.position_id NOT IN (SELECT position_id FROM positions)
@@ -72,7 +72,7 @@ SELECT ledger_id, txn_id, txn_date,
   category, is_recurrent, is_included
 FROM clean"""
 
-STREAM_MONTH_HEADLINE = f"""WITH {CASH_BLOCKS}, {_SUBMISSION_BLOCKS},
+STREAM_MONTH_HEADLINE = f"""WITH {CASH_BLOCKS}, {SUBMISSION_BLOCKS},
 appended AS (
   SELECT g.* FROM signed g JOIN entry_checks c ON c.entry_id = g.txn_id
   WHERE c.reason IS NULL AND g.txn_id NOT IN (SELECT txn_id FROM clean)

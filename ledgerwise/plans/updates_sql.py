@@ -4,7 +4,7 @@ written independently for DuckDB over the stored tables."""
 from ledgerwise.plans.cash_reports_sql import CASH_BLOCKS
 from ledgerwise.plans.portfolio_reports_sql import HOLDING_BLOCKS
 
-_SUBMISSION_BLOCKS = """
+SUBMISSION_BLOCKS = """
 subs AS (SELECT DISTINCT ON (entry_id) * FROM cash_entries ORDER BY entry_id),
 domain AS (SELECT ledger_id, category, bool_or(default_income) AS default_income FROM book_categories GROUP BY 1, 2),
 signed AS (
@@ -25,16 +25,16 @@ entry_checks AS (
   FROM subs s
 )"""
 
-CASH_ENTRIES_TO_ROWS = f"WITH {_SUBMISSION_BLOCKS} SELECT * FROM signed"
+CASH_ENTRIES_TO_ROWS = f"WITH {SUBMISSION_BLOCKS} SELECT * FROM signed"
 
-CASH_ENTRY_REJECTS = f"""WITH {_SUBMISSION_BLOCKS}
+CASH_ENTRY_REJECTS = f"""WITH {SUBMISSION_BLOCKS}
 SELECT entry_id, ledger_id, category, reason FROM entry_checks WHERE reason IS NOT NULL"""
 
-APPLY_CASH_ENTRIES = f"""WITH {CASH_BLOCKS}, {_SUBMISSION_BLOCKS}
+APPLY_CASH_ENTRIES = f"""WITH {CASH_BLOCKS}, {SUBMISSION_BLOCKS}
 SELECT g.* FROM signed g JOIN entry_checks c ON c.entry_id = g.txn_id
 WHERE c.reason IS NULL AND g.txn_id NOT IN (SELECT txn_id FROM clean)"""
 
-_HOLDING_SUBMISSIONS = """
+HOLDING_SUBMISSION_BLOCKS = """
 hsubs AS (SELECT DISTINCT ON (entry_id) * FROM holding_entries ORDER BY entry_id),
 hrows AS (
   SELECT ledger_id, entry_id AS position_id, investment, platform, asset_type, opening_date, amount_opening,
@@ -49,12 +49,12 @@ hchecks AS (
   FROM hsubs s
 )"""
 
-HOLDING_ENTRIES_TO_ROWS = f"WITH {_HOLDING_SUBMISSIONS} SELECT * FROM hrows"
+HOLDING_ENTRIES_TO_ROWS = f"WITH {HOLDING_SUBMISSION_BLOCKS} SELECT * FROM hrows"
 
-HOLDING_ENTRY_REJECTS = f"""WITH {_HOLDING_SUBMISSIONS}
+HOLDING_ENTRY_REJECTS = f"""WITH {HOLDING_SUBMISSION_BLOCKS}
 SELECT entry_id, ledger_id, asset_type, reason FROM hchecks WHERE reason IS NOT NULL"""
 
-APPLY_HOLDING_ENTRIES = f"""WITH {HOLDING_BLOCKS}, {_HOLDING_SUBMISSIONS}
+APPLY_HOLDING_ENTRIES = f"""WITH {HOLDING_BLOCKS}, {HOLDING_SUBMISSION_BLOCKS}
 SELECT r.* FROM hrows r JOIN hchecks c ON c.entry_id = r.position_id
 WHERE c.reason IS NULL AND r.position_id NOT IN (SELECT position_id FROM positions)"""
 
