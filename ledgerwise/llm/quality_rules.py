@@ -114,8 +114,14 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The rows that pass, unchanged."""
-    return judge(docs, rules).where("kept").select("doc.*")
+    """The rows that pass, unchanged.
+
+    Spark would push a plain filter on ``kept`` below the projections and so
+    work out the counts anew for every word. It doesn't move one that names a
+    partition id.
+    """
+    judged = judge(docs, rules).withColumn("part", F.spark_partition_id())
+    return judged.where("kept AND part >= 0").select("doc.*")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
