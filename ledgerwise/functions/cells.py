@@ -35,8 +35,9 @@ DATE_SPELLINGS = (
 )
 
 # A plain decimal: optional minus, digits, optionally a point and one or two
-# digits. Sixteen integer digits is the most that decimal(18,2) holds.
-AMOUNT_PATTERN = r"^-?\d{1,16}(\.\d{1,2})?$"
+# digits. Sixteen integer digits, leading zeros aside, is the most that
+# decimal(18,2) holds.
+AMOUNT_PATTERN = r"^-?0*\d{1,16}(\.\d{1,2})?$"
 
 # A number written in a flag cell: nonzero reads as true.
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"

@@ -176,7 +176,7 @@ def monthly_average_spending(kept: DataFrame) -> DataFrame:
     return sums.select(
         "ledger_id",
         months.alias("months"),
-        (-F.col("_neg").cast("double") / months).alias("avg_spent"),
+        ((-F.col("_neg")).cast("double") / months).alias("avg_spent"),
         (F.col("_net").cast("double") / months).alias("avg_net"),
     )
 
@@ -228,10 +228,14 @@ def heatmap_cells(cells: DataFrame, value: str = "net") -> DataFrame:
     )
 
 
+PIVOT_KEYS = ("ledger_id", "month", "total", "row_total")
+
+
 def pivot_column_names(categories: list[str]) -> list[str]:
     """Column names for category values that stay distinct when compared
-    without case, as Spark resolves names: later clashes get ``#2``, ``#3``."""
-    seen: dict[str, int] = {}
+    without case, as Spark resolves names: later clashes, and categories called
+    like one of the matrix's own columns, get ``#2``, ``#3``."""
+    seen: dict[str, int] = dict.fromkeys(PIVOT_KEYS, 1)
     names = []
     for c in categories:
         name = c
@@ -266,7 +270,8 @@ def category_pivot(totals: DataFrame, value: str, categories: list[str] | None =
     """
     if categories is None:
         categories = observed_categories(totals)
-    wide = totals.groupBy("ledger_id", "month").pivot("category", categories).agg(F.first(value))
+    keys = [F.col("ledger_id").alias("_book"), F.col("month").alias("_month")]
+    wide = totals.groupBy(*keys).pivot("category", categories).agg(F.first(value))
     return wide.toDF("ledger_id", "month", *pivot_column_names(categories))
 
 
@@ -274,7 +279,8 @@ def pivot_row_totals(wide: DataFrame, columns: list[str], name: str = "total") -
     """Sum each matrix row across the given category columns, skipping NULLs."""
     total = F.lit(0)
     for c in columns:
-        total = total + F.coalesce(F.col(f"`{c}`"), F.lit(0))
+        quoted = c.replace("`", "``")
+        total = total + F.coalesce(F.col(f"`{quoted}`"), F.lit(0))
     return wide.withColumn(name, total)
 
 

@@ -20,7 +20,7 @@ from ledgerwise.functions import month_start
 from ledgerwise.operators import cashflow, edits, entries, ingest, masking, ordering, portfolio
 from ledgerwise.plans import cash_reports, portfolio_reports
 from ledgerwise.plans.inputs import clean_ledger, clean_positions, parsed_cash, parsed_holdings
-from ledgerwise.session import run_folder
+from ledgerwise.session import reliable, run_folder
 from ledgerwise.sources import sinks, tables
 
 
@@ -239,16 +239,32 @@ def export_masked_ledger(spark: SparkSession, ledger: DataFrame, salt: str, out_
     )
 
 
-def _append_new(spark: SparkSession, rows: DataFrame, path: str, key: str, partitioned: bool = True) -> None:
+def stored_ledger(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """The ledger stored under ``out``, ingested from the cash sheets only if there is none."""
+    if tables.read_if_present(spark, f"{out}/ledger") is None:
+        ingest_cash_sheets(spark, data_dir, out)
+    return read_ledger(spark, f"{out}/ledger")
+
+
+def stored_positions(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """The positions stored under ``out``, ingested from the portfolio sheets only if there are none."""
+    if tables.read_if_present(spark, f"{out}/positions") is None:
+        ingest_holding_sheets(spark, data_dir, out)
+    return read_positions(spark, f"{out}/positions")
+
+
+def _append_new(spark: SparkSession, rows: DataFrame, path: str, key: str, partitioned: bool = True) -> DataFrame:
+    """Append the rows whose key isn't stored yet, and return them."""
     existing = tables.read_if_present(spark, path)
-    fresh = rows if existing is None else entries.not_yet_present(rows, existing, key)
+    fresh = reliable(rows if existing is None else entries.not_yet_present(rows, existing, key))
     if partitioned:
         sinks.append_table(fresh, path)
     else:
         fresh.write.mode("append").parquet(path)
+    return fresh
 
 
-def append_cash_entries(spark: SparkSession, data_dir: str, ledger_path: str, quarantine_path: str) -> None:
+def append_cash_entries(spark: SparkSession, data_dir: str, ledger_path: str, quarantine_path: str) -> DataFrame:
     """Append accepted submissions to the stored ledger and rejected ones to
     the quarantine, each entry id once; a rerun appends nothing."""
     books = tables.books(spark, data_dir)
@@ -256,39 +272,37 @@ def append_cash_entries(spark: SparkSession, data_dir: str, ledger_path: str, qu
     submitted = tables.cash_entries(spark, data_dir)
     validated = entries.validate_cash_entries(submitted, books, categories)
     rows = entries.cash_entries_to_rows(validated.where("reason IS NULL").drop("reason"), categories)
-    _append_new(spark, rows, ledger_path, "txn_id")
+    appended = _append_new(spark, rows, ledger_path, "txn_id")
     _append_new(spark, entries.cash_entry_rejects(validated), quarantine_path, "entry_id", partitioned=False)
+    return appended
 
 
 def apply_cash_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest the cash sheets, append the accepted submissions once, and
-    return the stored rows of the submitted entry ids."""
+    """Append the accepted submissions to the stored ledger, each id once, and
+    return the rows appended. Without a stored ledger, ingest the cash sheets first."""
     out = _out(spark, out_dir, "cash-entries")
-    ingest_cash_sheets(spark, data_dir, out)
-    append_cash_entries(spark, data_dir, f"{out}/ledger", f"{out}/cash_entry_quarantine")
-    ids = tables.cash_entries(spark, data_dir).select(F.col("entry_id").alias("txn_id")).distinct()
-    return read_ledger(spark, f"{out}/ledger").join(ids, "txn_id", "left_semi").select(*schemas.LEDGER_COLUMNS)
+    stored_ledger(spark, data_dir, out)
+    appended = append_cash_entries(spark, data_dir, f"{out}/ledger", f"{out}/cash_entry_quarantine")
+    return appended.select(*schemas.LEDGER_COLUMNS)
 
 
-def append_holding_entries(spark: SparkSession, data_dir: str, positions_path: str, quarantine_path: str) -> None:
+def append_holding_entries(spark: SparkSession, data_dir: str, positions_path: str, quarantine_path: str) -> DataFrame:
     books = tables.books(spark, data_dir)
     categories = tables.book_categories(spark, data_dir)
     validated = entries.validate_holding_entries(tables.holding_entries(spark, data_dir), books, categories)
     rows = entries.holding_entries_to_rows(validated.where("reason IS NULL").drop("reason"))
-    _append_new(spark, rows, positions_path, "position_id")
+    appended = _append_new(spark, rows, positions_path, "position_id")
     _append_new(spark, entries.holding_entry_rejects(validated), quarantine_path, "entry_id", partitioned=False)
+    return appended
 
 
 def apply_holding_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest the portfolio sheets, append the accepted submissions once as
-    open positions, and return the stored rows of the submitted ids."""
+    """Append the accepted submissions to the stored positions as open ones, each id
+    once, and return the rows appended. Without stored positions, ingest the sheets first."""
     out = _out(spark, out_dir, "holding-entries")
-    ingest_holding_sheets(spark, data_dir, out)
-    append_holding_entries(spark, data_dir, f"{out}/positions", f"{out}/holding_entry_quarantine")
-    ids = tables.holding_entries(spark, data_dir).select(F.col("entry_id").alias("position_id")).distinct()
-    return read_positions(spark, f"{out}/positions").join(ids, "position_id", "left_semi").select(
-        *schemas.POSITION_COLUMNS
-    )
+    stored_positions(spark, data_dir, out)
+    appended = append_holding_entries(spark, data_dir, f"{out}/positions", f"{out}/holding_entry_quarantine")
+    return appended.select(*schemas.POSITION_COLUMNS)
 
 
 def merge_cash_log(spark: SparkSession, ledger_path: str, log: DataFrame) -> DataFrame:
@@ -302,9 +316,9 @@ def merge_cash_log(spark: SparkSession, ledger_path: str, log: DataFrame) -> Dat
 
 
 def apply_cash_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest the cash sheets and merge the cash edit log into the stored ledger."""
+    """Merge the cash edit log into the stored ledger, ingesting the sheets first if there is none."""
     out = _out(spark, out_dir, "cash-edits")
-    ingest_cash_sheets(spark, data_dir, out)
+    stored_ledger(spark, data_dir, out)
     return merge_cash_log(spark, f"{out}/ledger", tables.cash_edits(spark, data_dir))
 
 
@@ -317,9 +331,9 @@ def merge_holding_log(spark: SparkSession, positions_path: str, log: DataFrame)
 
 
 def apply_holding_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest the portfolio sheets and merge the portfolio edit log into the stored positions."""
+    """Merge the portfolio edit log into the stored positions, ingesting the sheets first if there are none."""
     out = _out(spark, out_dir, "holding-edits")
-    ingest_holding_sheets(spark, data_dir, out)
+    stored_positions(spark, data_dir, out)
     return merge_holding_log(spark, f"{out}/positions", tables.holding_edits(spark, data_dir))
 
 

@@ -3,6 +3,7 @@ streams a source table through to its end and returns the stored result.
 
 The source tables are read as file streams, so files added to a source
 folder later are picked up by the next run from the same checkpoint.
+A run on a folder that already has its tables goes on from them.
 Without ``out_dir`` a run keeps its tables and checkpoints in a new folder
 under the session's checkpoint folder.
 """
@@ -29,13 +30,12 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
 
 def stream_cash_entries(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None,
-    files_per_batch: int | None = None, fresh: bool = True,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Ingest the cash sheets (unless resuming), then stream the submissions
+    """Ingest the cash sheets (unless they are stored already), then stream the submissions
     into the ledger; return the rows the stream appended."""
     out = _out(spark, out_dir, "stream-cash-entries")
-    if fresh:
-        jobs.ingest_cash_sheets(spark, data_dir, out)
+    jobs.stored_ledger(spark, data_dir, out)
     source = source or tables.stream_source(data_dir, "cash_entries")
     entry_streams.stream_cash_entries(
         spark, source, tables.books(spark, data_dir), tables.book_categories(spark, data_dir),
@@ -49,13 +49,12 @@ def stream_cash_entries(
 
 def stream_holding_entries(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None,
-    files_per_batch: int | None = None, fresh: bool = True,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Ingest the portfolio sheets (unless resuming), then stream the
+    """Ingest the portfolio sheets (unless they are stored already), then stream the
     submissions in as open positions; return the positions the stream appended."""
     out = _out(spark, out_dir, "stream-holding-entries")
-    if fresh:
-        jobs.ingest_holding_sheets(spark, data_dir, out)
+    jobs.stored_positions(spark, data_dir, out)
     source = source or tables.stream_source(data_dir, "holding_entries")
     entry_streams.stream_holding_entries(
         spark, source, tables.books(spark, data_dir), tables.book_categories(spark, data_dir),
@@ -69,12 +68,11 @@ def stream_holding_entries(
 
 def stream_cash_edits(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None,
-    files_per_batch: int | None = None, fresh: bool = True,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Ingest the cash sheets, then stream the edit log into the stored ledger."""
+    """Ingest the cash sheets (unless they are stored already), then stream the edit log into the stored ledger."""
     out = _out(spark, out_dir, "stream-cash-edits")
-    if fresh:
-        jobs.ingest_cash_sheets(spark, data_dir, out)
+    jobs.stored_ledger(spark, data_dir, out)
     edit_streams.stream_cash_edits(
         spark, source or tables.stream_source(data_dir, "cash_edits"), f"{out}/ledger",
         f"{out}/cash_edit_state", f"{out}/checkpoints/cash_edits", files_per_batch=files_per_batch,
@@ -84,12 +82,11 @@ def stream_cash_edits(
 
 def stream_holding_edits(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None,
-    files_per_batch: int | None = None, fresh: bool = True,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Ingest the portfolio sheets, then stream the edit log into the stored positions."""
+    """Ingest the portfolio sheets (unless they are stored already), then stream the edit log into the stored positions."""
     out = _out(spark, out_dir, "stream-holding-edits")
-    if fresh:
-        jobs.ingest_holding_sheets(spark, data_dir, out)
+    jobs.stored_positions(spark, data_dir, out)
     edit_streams.stream_holding_edits(
         spark, source or tables.stream_source(data_dir, "holding_edits"), f"{out}/positions",
         f"{out}/holding_edit_state", f"{out}/checkpoints/holding_edits", files_per_batch=files_per_batch,
@@ -114,15 +111,12 @@ def stream_monthly_balance(
 
 def stream_month_headline(
     spark: SparkSession, data_dir: str, as_of: _dt.date | str | None = None, out_dir: str | None = None,
-    source: str | None = None, files_per_batch: int | None = None, fresh: bool = True,
+    source: str | None = None, files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Ingest the cash sheets (unless resuming), then keep the month's
+    """Ingest the cash sheets (unless they are stored already), then keep the month's
     headline current while the submissions stream in."""
     out = _out(spark, out_dir, "stream-month-headline")
-    if fresh:
-        ledger = jobs.ingest_cash_sheets(spark, data_dir, out)
-    else:
-        ledger = jobs.read_ledger(spark, f"{out}/ledger")
+    ledger = jobs.stored_ledger(spark, data_dir, out)
     monthly.stream_month_headline(
         spark, source or tables.stream_source(data_dir, "cash_entries"), ledger, tables.books(spark, data_dir),
         tables.book_categories(spark, data_dir), as_of, f"{out}/month_headline",

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerwise.functions import format_money, format_pct, parse_amount, parse_date, parse_flag
+from ledgerwise.operators import cashflow
 
 # Made-up cells covering every accepted spelling and typical junk.
 DATE_CELLS = [
@@ -120,3 +121,11 @@ def test_share_text_examples(spark):
 def test_money_text_examples(spark, value, text):
     df = spark.createDataFrame([(value,)], "v decimal(28,2)")
     assert df.select(format_money("v", F.lit("€"))).first()[0] == text
+
+
+def test_pivot_takes_categories_named_like_its_own_columns(spark):
+    names = ["month", "row_total", "a`b", "ledger_id"]
+    totals = spark.createDataFrame([("k", 1, c, i) for i, c in enumerate(names, 1)], "ledger_id string, month int, category string, net int")
+    wide = cashflow.pivot_row_totals(cashflow.category_pivot(totals, "net"), cashflow.category_pivot(totals, "net").columns[2:], "row_total")
+    assert len({c.lower() for c in wide.columns}) == 7
+    assert wide.first()["row_total"] == 10

@@ -106,3 +106,13 @@ def test_masked_export_laws(spark, scratch_dir):
 def test_source_tables_are_read_with_declared_schemas(spark):
     raw = tables.cash_rows(spark, data_dir("sf0.001"))
     assert raw.schema == schemas.RAW_CASH
+
+
+def test_appends_are_kept_and_made_once(spark, scratch_dir):
+    path = data_dir("sf0.001")
+    first = jobs.apply_cash_entries(spark, path, scratch_dir)
+    ids = {r.txn_id for r in first.collect()}
+    assert ids and jobs.apply_cash_entries(spark, path, scratch_dir).count() == 0
+    edited = {r.txn_id for r in tables.cash_edits(spark, path).collect()}
+    after = {r.txn_id for r in jobs.apply_cash_edits(spark, path, scratch_dir).collect()}
+    assert ids - edited <= after

@@ -33,18 +33,18 @@ def staged_runs(spark, folder, name, scratch, run):
     os.makedirs(inbox)
     for i, f in enumerate(files):
         if i == 2:
-            run(inbox, fresh=True)
+            run(inbox)
         os.link(f, os.path.join(inbox, os.path.basename(f)))
-    run(inbox, fresh=False)
-    return run(inbox, fresh=False)
+    run(inbox)
+    return run(inbox)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_cash_entries_stream_appends_each_accepted_id_once(spark, scratch_dir, folder):
     out = os.path.join(scratch_dir, "out")
 
-    def run(inbox, fresh):
-        return streams.stream_cash_entries(spark, data_dir(folder), out, inbox, files_per_batch=1, fresh=fresh)
+    def run(inbox):
+        return streams.stream_cash_entries(spark, data_dir(folder), out, inbox, files_per_batch=1)
 
     result = staged_runs(spark, folder, "cash_entries", scratch_dir, run)
     assert_same(rows_of(result), rows_of(updates.apply_cash_entries(spark, data_dir(folder))))
@@ -57,8 +57,8 @@ def test_cash_entries_stream_appends_each_accepted_id_once(spark, scratch_dir, f
 def test_holding_entries_stream_appends_each_accepted_id_once(spark, scratch_dir):
     out = os.path.join(scratch_dir, "out")
 
-    def run(inbox, fresh):
-        return streams.stream_holding_entries(spark, data_dir("odd"), out, inbox, files_per_batch=1, fresh=fresh)
+    def run(inbox):
+        return streams.stream_holding_entries(spark, data_dir("odd"), out, inbox, files_per_batch=1)
 
     result = staged_runs(spark, "odd", "holding_entries", scratch_dir, run)
     assert_same(rows_of(result), rows_of(updates.apply_holding_entries(spark, data_dir("odd"))))
@@ -68,8 +68,8 @@ def test_holding_entries_stream_appends_each_accepted_id_once(spark, scratch_dir
 def test_cash_edit_stream_reaches_the_batch_merge(spark, scratch_dir, folder):
     out = os.path.join(scratch_dir, "out")
 
-    def run(inbox, fresh):
-        return streams.stream_cash_edits(spark, data_dir(folder), out, inbox, files_per_batch=1, fresh=fresh)
+    def run(inbox):
+        return streams.stream_cash_edits(spark, data_dir(folder), out, inbox, files_per_batch=1)
 
     result = staged_runs(spark, folder, "cash_edits", scratch_dir, run)
     assert_same(rows_of(result), rows_of(updates.apply_cash_edits(spark, data_dir(folder))))
@@ -78,8 +78,8 @@ def test_cash_edit_stream_reaches_the_batch_merge(spark, scratch_dir, folder):
 def test_holding_edit_stream_reaches_the_batch_merge(spark, scratch_dir):
     out = os.path.join(scratch_dir, "out")
 
-    def run(inbox, fresh):
-        return streams.stream_holding_edits(spark, data_dir("odd"), out, inbox, files_per_batch=1, fresh=fresh)
+    def run(inbox):
+        return streams.stream_holding_edits(spark, data_dir("odd"), out, inbox, files_per_batch=1)
 
     result = staged_runs(spark, "odd", "holding_edits", scratch_dir, run)
     assert_same(rows_of(result), rows_of(updates.apply_holding_edits(spark, data_dir("odd"))))
@@ -88,7 +88,7 @@ def test_holding_edit_stream_reaches_the_batch_merge(spark, scratch_dir):
 def test_monthly_balance_stream_counts_late_rows_once(spark, scratch_dir):
     out = os.path.join(scratch_dir, "out")
 
-    def run(inbox, fresh):
+    def run(inbox):
         return streams.stream_monthly_balance(spark, data_dir("sf0.001"), out, inbox, files_per_batch=1)
 
     result = staged_runs(spark, "sf0.001", "cash_rows", scratch_dir, run)
@@ -99,9 +99,9 @@ def test_month_headline_stream_adds_each_submission_once(spark, scratch_dir):
     out = os.path.join(scratch_dir, "out")
     as_of = "2025-06-15"
 
-    def run(inbox, fresh):
+    def run(inbox):
         return streams.stream_month_headline(
-            spark, data_dir("odd"), as_of, out, inbox, files_per_batch=1, fresh=fresh
+            spark, data_dir("odd"), as_of, out, inbox, files_per_batch=1
         )
 
     result = staged_runs(spark, "odd", "cash_entries", scratch_dir, run)
