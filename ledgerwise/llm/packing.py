@@ -19,6 +19,7 @@ import bisect
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack as pack_ids
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ from ledgerwise.session import reliable
 MAX_TOKENS = 4096
 END_MARK = 1
 TOKENIZER = "word_bpe_49k.json"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 
 _PLACES = "length int, first long, last long, uses int, sequence long, offsets array<int>"
 
@@ -49,15 +50,14 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
 
-    def __missing__(self, chunk: str) -> bytes:
+    def encode(self, text: str) -> np.ndarray:
+        chunks = text.split(" ")
         if len(self) >= CACHED_WORDS:
             self.clear()
-        ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
-        self[chunk] = ids
-        return ids
-
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, text.split(" "))), "<u4")
+        if new := list(set(chunks) - self.keys()):
+            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            self.update((chunk, pack_ids(f"<{len(x.ids)}I", *x.ids)) for chunk, x in zip(new, found, strict=True))
+        return np.frombuffer(b"".join(map(self.__getitem__, chunks)), "<u4")
 
 
 @lru_cache(2)
