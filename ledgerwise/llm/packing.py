@@ -54,7 +54,7 @@ class WordIds(dict):
         chunks = text.split(" ")
         if len(self) >= CACHED_WORDS:
             self.clear()
-        if new := list(set(chunks) - self.keys()):
+        if new := [chunk for chunk in set(chunks) if chunk not in self]:
             found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
             self.update((chunk, pack_ids(f"<{len(x.ids)}I", *x.ids)) for chunk, x in zip(new, found, strict=True))
         return np.frombuffer(b"".join(map(self.__getitem__, chunks)), "<u4")
