@@ -48,6 +48,7 @@ class WordIds(dict):
 
     def __init__(self, path: str):
         super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
         self.tokenizer = Tokenizer.from_file(path)
 
     def encode(self, text: str) -> np.ndarray:
