@@ -29,7 +29,7 @@ from ledgerwise.llm.text import count_words, documents
 from ledgerwise.session import reliable
 
 MAX_REPEATS = 3
-GROUP_ROWS = 20_000
+GROUP_ROWS = 1_000
 
 _UNITS = "source string, doc_id long, size long, weight long, chance double"
 
