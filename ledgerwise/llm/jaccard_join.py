@@ -222,7 +222,8 @@ def _still_apart(shared: DataFrame, roots: DataFrame, percent: int) -> DataFrame
     a = rows.where("root != main").select("token", *(F.col(x).alias(f"{x}_a") for x in ("class", "n", "place", "root")))
     b = rows.select("token", *(F.col(x).alias(f"{x}_b") for x in ("class", "n", "place", "root")))
     length = (100 * F.col("n_a") >= percent * F.col("n_b")) & (100 * F.col("n_b") >= percent * F.col("n_a"))
-    most = F.least("place_a", "place_b") + F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+    # Nothing in common comes before a pair's first common shingle, so a pair that links passes there.
+    most = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
     met = a.join(b, "token").where(F.col("root_a") != F.col("root_b")).where(length & (most >= _needed("n_a", "n_b", percent)))
     pair = [F.col("class_a").alias("a"), F.col("class_b").alias("b"), F.col("root_b").alias("root")]
     return met.groupBy(*pair).agg(F.count("*").alias("met"))
