@@ -96,23 +96,18 @@ def monthly_balance(kept: DataFrame) -> DataFrame:
 def monthly_net_series(kept: DataFrame) -> DataFrame:
     """Net per book for every month from its first to its last, gaps as 0.
 
-    The month grid is built from each book's span with ``sequence`` over
-    already aggregated months, then left-joined to the observed nets.
+    Each observed month also yields the empty months up to the next one, so
+    the sheets are read once and nothing is joined back.
     """
-    observed = monthly_balance(kept)
-    grid = (
-        observed.groupBy("ledger_id")
-        .agg(F.min("month").alias("_first"), F.max("month").alias("_last"))
-        .select(
-            "ledger_id",
-            F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("month"),
-        )
-    )
-    return grid.join(observed, ["ledger_id", "month"], "left").select(
+    following = F.lead("month").over(Window.partitionBy("ledger_id").orderBy("month"))
+    observed = monthly_balance(kept).withColumn("_next", following)
+    last = F.coalesce(F.add_months("_next", -1), F.col("month"))
+    months = F.posexplode(F.sequence("month", last, F.expr("INTERVAL 1 MONTH"))).alias("_gap", "month")
+    return observed.select("ledger_id", "net", months).select(
         "ledger_id",
         "month",
         month_label("month").alias("month_label"),
-        F.coalesce(F.col("net"), F.lit(0)).alias("net"),
+        F.when(F.col("_gap") == 0, F.col("net")).otherwise(F.lit(0)).alias("net"),
     )
 
 
@@ -205,8 +200,13 @@ def category_with_balance(kept: DataFrame) -> DataFrame:
     The balance also counts uncategorised rows, so it can differ from the sum
     of the month's category nets.
     """
-    balance = monthly_balance(kept).withColumnRenamed("net", "month_balance")
-    return category_month_totals(kept).join(balance, ["ledger_id", "month"], "left")
+    cells = (
+        dated(kept)
+        .groupBy("ledger_id", month_start("txn_date").alias("month"), "category")
+        .agg(sum0("amount").alias("net"))
+    )
+    balance = F.sum("net").over(Window.partitionBy("ledger_id", "month")).cast("decimal(28,2)")
+    return cells.withColumn("month_balance", balance).where(F.col("category").isNotNull())
 
 
 def heatmap_cells(cells: DataFrame, value: str = "net") -> DataFrame:
@@ -228,7 +228,7 @@ def heatmap_cells(cells: DataFrame, value: str = "net") -> DataFrame:
     )
 
 
-PIVOT_KEYS = ("ledger_id", "month", "total", "row_total")
+PIVOT_KEYS = ("ledger_id", "month", "cells", "row_total")
 
 
 def pivot_column_names(categories: list[str]) -> list[str]:
@@ -247,41 +247,19 @@ def pivot_column_names(categories: list[str]) -> list[str]:
     return names
 
 
-def observed_categories(totals: DataFrame) -> list[str]:
-    """The distinct categories of long-form totals, sorted by name.
-
-    Bounded like Spark's own pivot discovery by ``spark.sql.pivotMaxValues``:
-    more categories than that raise, and the long form is the one to use.
-    """
-    limit = int(totals.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = [r[0] for r in totals.select("category").distinct().orderBy("category").limit(limit + 1).collect()]
-    if len(found) > limit:
-        raise ValueError(f"more than {limit} categories to pivot; use the long form")
-    return found
-
-
-def category_pivot(totals: DataFrame, value: str, categories: list[str] | None = None) -> DataFrame:
-    """Month-by-category matrix per book from long-form totals.
+def category_pivot(totals: DataFrame, value: str, categories: Iterable[str] = ()) -> DataFrame:
+    """Month-by-category matrix from long-form totals, one row per book and month.
 
-    With ``categories`` the columns are fixed; without, they are the observed
-    categories sorted by name. Absent cells are NULL. Category texts that
-    differ only in case get distinct column names (see ``pivot_column_names``).
-    The long form is the one that scales; the matrix is for display.
+    ``cells`` maps each category seen that month to its value, so categories
+    need not be known beforehand and may be any number; ``row_total`` is their
+    sum. Each of ``categories`` also gets a column of its own, NULL where the
+    month lacks it, named by ``pivot_column_names``.
     """
-    if categories is None:
-        categories = observed_categories(totals)
-    keys = [F.col("ledger_id").alias("_book"), F.col("month").alias("_month")]
-    wide = totals.groupBy(*keys).pivot("category", categories).agg(F.first(value))
-    return wide.toDF("ledger_id", "month", *pivot_column_names(categories))
-
-
-def pivot_row_totals(wide: DataFrame, columns: list[str], name: str = "total") -> DataFrame:
-    """Sum each matrix row across the given category columns, skipping NULLs."""
-    total = F.lit(0)
-    for c in columns:
-        quoted = c.replace("`", "``")
-        total = total + F.coalesce(F.col(f"`{quoted}`"), F.lit(0))
-    return wide.withColumn(name, total)
+    categories = list(categories)
+    cells = F.map_from_entries(F.sort_array(F.collect_list(F.struct("category", value))))
+    own = [F.max(F.when(F.col("category") == c, F.col(value))).alias(f"_{i}") for i, c in enumerate(categories)]
+    wide = totals.groupBy("ledger_id", "month").agg(cells.alias("cells"), sum0(value).alias("row_total"), *own)
+    return wide.toDF(*PIVOT_KEYS, *pivot_column_names(categories))
 
 
 def recurring_spend_share(kept: DataFrame) -> DataFrame:

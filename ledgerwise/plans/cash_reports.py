@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ledgerwise.functions import format_money, month_bounds
 from ledgerwise.operators import cashflow, ingest
 from ledgerwise.plans.inputs import clean_ledger, parsed_cash
-from ledgerwise.session import reliable
 from ledgerwise.sources import tables
 
 
@@ -137,21 +136,15 @@ def category_heatmap_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return cashflow.heatmap_cells(cashflow.category_month_totals(kept_rows(spark, data_dir)))
 
 
-def category_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Month-by-category matrix of net amounts, one column per observed category,
-    with the month's row total across categories."""
-    # The small long form is stored once: category discovery and the pivot
-    # both read it instead of each parsing the raw sheets.
-    totals = reliable(cashflow.category_month_totals(kept_rows(spark, data_dir)))
-    wide = cashflow.category_pivot(totals, "net")
-    return cashflow.pivot_row_totals(wide, wide.columns[2:], "row_total")
+def category_month_pivot(spark: SparkSession, data_dir: str, categories: Iterable[str] = ()) -> DataFrame:
+    """Month-by-category matrix of net amounts: a map from category to amount and its
+    total per book and month, with a column for each of ``categories``."""
+    return cashflow.category_pivot(category_month_totals(spark, data_dir), "net", categories)
 
 
-def expense_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Month-by-category matrix of expenses; months without expenses are absent."""
-    totals = reliable(cashflow.expense_category_month_totals(kept_rows(spark, data_dir)))
-    wide = cashflow.category_pivot(totals, "expenses")
-    return cashflow.pivot_row_totals(wide, wide.columns[2:], "row_total")
+def expense_month_pivot(spark: SparkSession, data_dir: str, categories: Iterable[str] = ()) -> DataFrame:
+    """The same matrix of expenses; months without expenses are absent."""
+    return cashflow.category_pivot(expense_category_month_totals(spark, data_dir), "expenses", categories)
 
 
 def recurring_spend_share(spark: SparkSession, data_dir: str) -> DataFrame:

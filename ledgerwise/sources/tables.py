@@ -50,18 +50,17 @@ def read_sheet_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
     )
 
 
+SCAN_PARTITIONS = "spark.ledgerwise.scanPartitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it has fewer input splits than cores.
+    """Deal raw rows over as many partitions as the session's ``SCAN_PARTITIONS`` says.
 
-    A raw export stored as one file with one row group is read by a single
-    task, and parsing its text cells would then run on one core. A scan that
-    already has as many splits as cores (any large input) is left as it is,
-    so no shuffle is added where the input is already parallel.
+    Without that setting the scan stays as it is. The setting pays only where
+    an export is one file with one row group, which a single task would parse.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def books(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,8 @@ def normal(value):
         return value
     if isinstance(value, (list, tuple)):
         return tuple(normal(v) for v in value)
+    if isinstance(value, dict):
+        return frozenset((k, normal(v)) for k, v in value.items())
     return value
 
 

@@ -123,9 +123,12 @@ def test_money_text_examples(spark, value, text):
     assert df.select(format_money("v", F.lit("€"))).first()[0] == text
 
 
-def test_pivot_takes_categories_named_like_its_own_columns(spark):
-    names = ["month", "row_total", "a`b", "ledger_id"]
+def test_pivot_takes_any_category_name(spark):
+    names = ["month", "row_total", "a`b", "ledger_id", "Month"]
     totals = spark.createDataFrame([("k", 1, c, i) for i, c in enumerate(names, 1)], "ledger_id string, month int, category string, net int")
-    wide = cashflow.pivot_row_totals(cashflow.category_pivot(totals, "net"), cashflow.category_pivot(totals, "net").columns[2:], "row_total")
-    assert len({c.lower() for c in wide.columns}) == 7
-    assert wide.first()["row_total"] == 10
+    row = cashflow.category_pivot(totals, "net").first()
+    assert row.cells == {c: i for i, c in enumerate(names, 1)}
+    assert row.row_total == 15
+    wide = cashflow.category_pivot(totals, "net", [*names, "absent"])
+    assert len({c.lower() for c in wide.columns}) == 10
+    assert wide.first()[4:] == (1, 2, 3, 4, 5, None)

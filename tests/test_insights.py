@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwise.operators import irr, suggest
-from ledgerwise.plans import insights
+from ledgerwise.plans import cash_reports, insights
 from ledgerwise.plans.cash_reports_sql import CASH_BLOCKS
 from ledgerwise.plans.portfolio_reports_sql import HOLDING_BLOCKS
 from tests.conftest import data_dir, duck_for
@@ -171,3 +171,15 @@ def test_respelled_categories_map_to_the_domain(spark):
         assert row.category.strip().lower() == row.suggested_category.strip().lower()
     assert out.where(F.col("suggested_category").isNull() & F.col("category").isNotNull()
                      & (F.col("method") == "respelled")).count() == 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name,value", [("category_month", "net"), ("expense_month", "expenses")])
+def test_pivot_cells_are_the_long_form(spark, folder, name, value):
+    path = data_dir(folder)
+    totals = cash_reports.category_month_totals if value == "net" else cash_reports.expense_category_month_totals
+    long = totals(spark, path).collect()
+    wide = getattr(cash_reports, f"{name}_pivot")(spark, path).collect()
+    cells = {(r.ledger_id, r.month, c): v for r in wide for c, v in r.cells.items()}
+    assert cells == {(r.ledger_id, r.month, r.category): r[value] for r in long}
+    assert all(r.row_total == sum(r.cells.values()) for r in wide)
