@@ -19,12 +19,19 @@ def labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample(docs: DataFrame, marks: DataFrame, label: str, per_class: int) -> list[tuple[str, int]]:
-    """Whole texts with label 0 or 1, at most ``per_class`` of each, chosen by hashed id."""
+    """Whole texts with label 0 or 1, at most ``per_class`` of each, chosen and ordered by hashed id."""
     known = marks.select(F.col("doc_id").cast("long").alias("id"), F.col(label).cast("int").alias("mark")).where("mark IN (0, 1)")
     chosen = [known.where(F.col("mark") == k).distinct().orderBy(F.xxhash64("id"), "id").limit(per_class) for k in (0, 1)]
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("text IS NOT NULL")
-    rows = texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "id").collect()
-    return [(r.text, r.mark) for r in sorted(rows, key=lambda r: r.id)]
+    rows = texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "id").withColumn("place", F.xxhash64("id")).collect()
+    return [(r.text, r.mark) for r in sorted(rows, key=lambda r: (r.place, r.id))]
+
+
+def of_both(texts: list[tuple[str, int]], most: int) -> list[tuple[str, int]]:
+    """The first ``most`` texts, half of them of each label; where one has fewer, the other fills up."""
+    split = [[x for x in texts if x[1] == k] for k in (0, 1)]
+    ones = min(len(split[1]), max(most // 2, most - len(split[0])))
+    return split[0][: most - ones] + split[1][:ones]
 
 
 def log_odds(marks: DataFrame, label: str) -> float | None:

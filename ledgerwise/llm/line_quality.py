@@ -7,7 +7,7 @@ sequence. Forward-backward marginals, weighted by line length, give the share
 of a text that is good; with its worst line they give the document's score.
 
 The model is fitted on at most ``PER_CLASS`` documents of each label, its chain on
-``CHAIN_TEXTS`` of them; every whole text is scored. A null or blank text is one empty line. Repeated rows get equal
+``CHAIN_TEXTS`` of them, half of each label; every whole text is scored. A null or blank text is one empty line. Repeated rows get equal
 scores.
 """
 
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwise.llm.crf import Chain, fit, fit_logistic, logistic, marginals
-from ledgerwise.llm.labelled import id_remainder, labels, log_odds, recentre, sample
+from ledgerwise.llm.labelled import id_remainder, labels, log_odds, of_both, recentre, sample
 from ledgerwise.llm.quality_rules import STOP_WORDS
 from ledgerwise.llm.text import documents, slices
 
@@ -91,8 +91,9 @@ def learn(texts: list[tuple[str, int]], odds: float | None = None) -> QualityMod
     if len({mark for _, mark in texts}) < 2:
         return QualityModel(Chain(np.zeros(19), np.zeros((2, 2)), np.zeros(2)), np.zeros(3))
     marks = np.array([mark for _, mark in texts])
-    x, _, first, counts = _features([t for t, _ in texts[:CHAIN_TEXTS]])
-    model = QualityModel(fit(x, np.repeat(marks[:CHAIN_TEXTS], counts), first), np.zeros(3))
+    chosen = of_both(texts, CHAIN_TEXTS)
+    x, _, first, counts = _features([t for t, _ in chosen])
+    model = QualityModel(fit(x, np.repeat([mark for _, mark in chosen], counts), first), np.zeros(3))
     return model._replace(document=recentre(fit_logistic(_summary(*model.lines([t for t, _ in texts])), marks), marks, odds))
 
 

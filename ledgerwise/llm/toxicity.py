@@ -8,7 +8,7 @@ sum, maximum and share give the document's score, and runs of likely words are
 the offending spans.
 
 The model is fitted on at most ``PER_CLASS`` documents of each label, its chain on
-``CHAIN_TEXTS`` of them; every whole text is scored. Null and blank texts have no words and get the score of a
+``CHAIN_TEXTS`` of them, half of each label; every whole text is scored. Null and blank texts have no words and get the score of a
 document without evidence. Repeated rows get equal scores.
 """
 
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwise.llm.crf import Chain, fit, fit_logistic, logistic, marginals
-from ledgerwise.llm.labelled import id_remainder, labels, log_odds, recentre, sample
+from ledgerwise.llm.labelled import id_remainder, labels, log_odds, of_both, recentre, sample
 from ledgerwise.llm.text import documents, slices
 
 PER_CLASS = 1500
@@ -113,7 +113,8 @@ def _summary(chances: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def learn(texts: list[tuple[str, int]], odds: float | None = None) -> ToxicityModel:
     evidence = learn_evidence(texts)
-    found = [(np.fromiter(map(evidence.__getitem__, WORD.findall(t.lower())), float), mark) for t, mark in texts[:CHAIN_TEXTS]]
+    chosen = of_both(texts, CHAIN_TEXTS)
+    found = [(np.fromiter(map(evidence.__getitem__, WORD.findall(t.lower())), float), mark) for t, mark in chosen]
     found = [(x, mark) for x, mark in found if len(x)]
     flat = np.concatenate([*(x for x, _ in found), np.zeros(0)])
     first = np.zeros(len(flat), bool)

@@ -55,6 +55,19 @@ def test_broken_lines_lower_a_documents_quality(spark):
     assert len(rows[len(ODD) + 2].lines) == 5
 
 
+def test_labels_that_follow_the_order_of_the_texts():
+    # The insults are made up for this test.
+    insult = lambda i: prose(i, 30) + " blergus zorkish " + prose(i + 500, 20)
+    model = toxicity.learn([(prose(i + 1000, 50), 0) for i in range(700)] + [(insult(i), 1) for i in range(100)])
+    chances, counts = model.tag([insult(901), prose(5000, 60)])
+    assert (chances >= toxicity.SPAN).nonzero()[0].tolist() == [30, 31] and counts.tolist() == [52, 60]
+    good = lambda i: "\n".join(f"the {prose(i * 9 + k, 12)} of the house" for k in range(4))
+    bad = lambda i: "\n".join(" ".join(f"{w.upper()}!!" for w in prose(i * 9 + k, 12).split()) for k in range(4))
+    model = line_quality.learn([(good(i), 1) for i in range(700)] + [(bad(i), 0) for i in range(100)])
+    chances, _, _ = model.lines([good(901), bad(902)])
+    assert (chances > 0.5).tolist() == [True] * 4 + [False] * 4
+
+
 def test_labels_of_one_kind_or_none_give_an_undecided_score(spark):
     for texts in ([], [("a b", 1)]):
         assert {r.score for r in toxicity.score(frame(spark, ODD), toxicity.learn(texts)).collect()} == {0.5}
