@@ -2,14 +2,13 @@
 
 Each vector is cut into two halves, and each half gets the nearest of
 ``CENTROIDS`` centroids; the pair is the vector's cell. A query visits the
-cells in order of the summed inner products of its halves with the two
-centroids, taken from a heap, until they hold a given share of all entries,
-then ranks those entries by exact inner products. Vectors without clusters have
-neighbours in many cells, so the default share is large; on clustered data a
-small one does.
-
-The centroids are fitted on at most ``SAMPLE`` vectors; every vector is
-indexed. Cells and queries meet in blocks of bounded size, so a vector with
+cells in order of the most that an entry there can score, taken from a heap,
+and ranks their entries by exact inner products. It stops where no further cell
+can hold one of its nearest, so the results are those of comparing all pairs.
+Clustered data needs few cells; vectors without clusters need most of them.
+
+The centroids are fitted on at most ``SAMPLE`` vectors, which also show how much
+the nearest score at least; every vector is indexed. Cells and queries meet in blocks of bounded size, so a vector with
 very many copies fills several blocks. Vectors that are null, zero, of another
 length than most, or hold null or non-finite numbers take no part. Repeated
 rows of one id count once.
@@ -31,8 +30,6 @@ from ledgerwise.session import reliable
 
 CENTROIDS = 32
 SAMPLE = 20_000
-SHARE = 0.6
-LEAST_VISITED = 5_000
 BLOCK_ROWS = 10_000
 NEAREST = 20
 QUERY_ROWS = 128
@@ -63,29 +60,34 @@ def k_means(points: np.ndarray, k: int = CENTROIDS, rounds: int = 10, seed: int
 
 
 class MultiIndex(NamedTuple):
-    """Centroids of the two halves, and the number of entries in each cell."""
+    """Centroids of the two halves, the number of entries in each cell, and how far from
+    each centroid its entries reach."""
 
     first: np.ndarray
     second: np.ndarray
     sizes: np.ndarray
-
-    def cells(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        cut = self.first.shape[1]
-        return _nearest(vectors[:, :cut], self.first), _nearest(vectors[:, cut:], self.second)
-
-    def visit(self, query: np.ndarray, entries: float) -> dict[int, list[int]]:
-        """The cells a query visits until they hold ``entries``: second halves by first half."""
-        cut = self.first.shape[1]
-        near = [c @ half for c, half in ((self.first, query[:cut]), (self.second, query[cut:]))]
+    reach: np.ndarray
+
+    def cells(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The centroids of both halves of each vector, and the distances to them."""
+        halves = np.split(vectors.astype(np.float64), [self.first.shape[1]], axis=1)
+        own = [_nearest(x, c) for x, c in zip(halves, self[:2], strict=True)]
+        return *own, *(np.linalg.norm(x - c[k], axis=1) for x, c, k in zip(halves, self[:2], own, strict=True))
+
+    def visit(self, query: np.ndarray, least: float) -> dict[int, list[int]]:
+        """The cells where an entry can score ``least`` or more: second halves by first half."""
+        halves = np.split(query, [self.first.shape[1]])
+        near = [c @ x + np.linalg.norm(x) * r for c, x, r in zip(self[:2], halves, self.reach, strict=True)]
+        # Room for rounding, so that equal scores are never missed.
+        least -= 1e-9 * np.linalg.norm(query) * sum((np.linalg.norm(c, axis=1) + r).max() for c, r in zip(self[:2], self.reach, strict=True))
         order = [np.argsort(-x, kind="stable") for x in near]
         a, b = (x[o].tolist() for x, o in zip(near, order, strict=True))
         first, second = (o.tolist() for o in order)
-        heap, out, seen = [(-a[0] - b[0], 0, 0)], {}, 0
-        while heap and seen < entries:
+        heap, out = [(-a[0] - b[0], 0, 0)], {}
+        while heap and -heap[0][0] >= least:
             _, i, j = heappop(heap)
-            if n := self.sizes[first[i], second[j]]:
+            if self.sizes[first[i], second[j]]:
                 out.setdefault(first[i], []).append(second[j])
-                seen += n
             if j + 1 < len(b):
                 heappush(heap, (-a[i] - b[j + 1], i, j + 1))
             if j == 0 and i + 1 < len(a):
@@ -93,6 +95,11 @@ class MultiIndex(NamedTuple):
         return out
 
 
+def _least(scores: np.ndarray, nearest: int) -> np.ndarray:
+    """What the nearest of each row score at least, given the scores of some vectors."""
+    return -np.partition(-scores, nearest - 1, axis=1)[:, nearest - 1] if scores.shape[1] >= nearest else np.full(len(scores), -np.inf)
+
+
 def usable(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` of the vectors that take part, once each."""
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>")).where("vec_id IS NOT NULL")
@@ -132,37 +139,45 @@ def _search(nearest: int):
     return block
 
 
-def search(vectors: DataFrame, queries: DataFrame, nearest: int = NEAREST, share: float = SHARE) -> DataFrame:
+def search(vectors: DataFrame, queries: DataFrame, nearest: int = NEAREST) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score``. Both tables come from ``usable``."""
     spark = vectors.sparkSession
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toPandas()
+    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vec_id", "embedding").toPandas()
     if sample.empty:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     points = np.stack(sample["embedding"].to_list())
     cut = (points.shape[1] + 1) // 2
-    index = MultiIndex(k_means(points[:, :cut]), k_means(points[:, cut:]), np.zeros((CENTROIDS, CENTROIDS), np.int64))
+    halves = [k_means(points[:, :cut]), k_means(points[:, cut:])]
+    index = MultiIndex(*halves, np.zeros((CENTROIDS, CENTROIDS), np.int64), np.zeros((2, len(halves[0]))))
+    known = spark.sparkContext.broadcast((sample["vec_id"].to_numpy(), points))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                first, second = index.cells(_matrix(batch.column(1)))
-                columns = [batch.column(0), pa.array(first.astype(np.int32)), pa.array(second.astype(np.int32)), batch.column(1)]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "cell", "second", "vector"])
-
-    placed = reliable(vectors.select("vec_id", "embedding").mapInArrow(place, "id long, cell int, second int, vector array<float>"))
-    for row in placed.groupBy("cell", "second").count().collect():
-        index.sizes[row.cell, row.second] = row["count"]
+                first, second, *far = index.cells(_matrix(batch.column(1)))
+                columns = [batch.column(0), pa.array(first.astype(np.int32)), pa.array(second.astype(np.int32)), batch.column(1), *map(pa.array, far)]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "cell", "second", "vector", "far", "far_second"])
+
+    kind = "id long, cell int, second int, vector array<float>, far double, far_second double"
+    placed = reliable(vectors.select("vec_id", "embedding").mapInArrow(place, kind))
+    for row in placed.groupBy("cell", "second").agg(F.count("*").alias("n"), F.max("far").alias("a"), F.max("far_second").alias("b")).collect():
+        index.sizes[row.cell, row.second] = row.n
+        index.reach[0, row.cell] = max(index.reach[0, row.cell], row.a)
+        index.reach[1, row.second] = max(index.reach[1, row.second], row.b)
     blocks = np.maximum(1, -(-index.sizes.sum(1) // BLOCK_ROWS)).tolist()
     turns = max(1, -(-queries.count() // BLOCK_ROWS))
-    visited = max(share * index.sizes.sum(), LEAST_VISITED)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, some = known.value
+        some = some.astype(np.float64)
         for batch in batches:
             for start in range(0, batch.num_rows, QUERY_ROWS):
                 part = batch.slice(start, QUERY_ROWS)
+                asked, asking = part.column(0).to_numpy(), _matrix(part.column(1)).astype(np.float64)
+                least = _least(np.where(asked[:, None] != ids, asking @ some.T, -np.inf), nearest)
                 rows = []
-                for i, (own, query) in enumerate(zip(part.column(0).to_pylist(), _matrix(part.column(1)), strict=True)):
-                    cells = index.visit(query.astype(np.float64), visited)
+                for i, (own, query) in enumerate(zip(asked.tolist(), asking, strict=True)):
+                    cells = index.visit(query, least[i])
                     rows += [(c, b, own % turns, own, i, wanted) for c, wanted in cells.items() for b in range(blocks[c])]
                 cell, block, turn, own, at, wanted = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(

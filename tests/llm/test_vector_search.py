@@ -40,6 +40,14 @@ def test_few_vectors_with_copies_and_unusable_rows(spark):
     assert found(spark, [(0, [1.0, 1.0], 0), (1, [1.0, 0.0], 0)]) == {0: [1]}
 
 
+def test_a_third_of_copies_hides_no_neighbour(spark):
+    m = np.random.default_rng(3).normal(size=(9_000, 16)).astype(np.float32)
+    m /= np.linalg.norm(m, axis=1, keepdims=True)
+    m[1::3] = m[1]
+    near = found(spark, [(i, v.tolist(), 0) for i, v in enumerate(m)])
+    assert near == brute(dict(enumerate(m)), range(0, 9_000, 20))
+
+
 def test_recall_without_any_clusters(spark):
     m = np.random.default_rng(2).normal(size=(12_000, 16)).astype(np.float32)
     m /= np.linalg.norm(m, axis=1, keepdims=True)
