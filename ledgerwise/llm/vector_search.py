@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerwise.llm.text import mix
 from ledgerwise.session import reliable
 
 CENTROIDS = 32
@@ -100,6 +101,11 @@ def _least(scores: np.ndarray, nearest: int) -> np.ndarray:
     return -np.partition(-scores, nearest - 1, axis=1)[:, nearest - 1] if scores.shape[1] >= nearest else np.full(len(scores), -np.inf)
 
 
+def _turns(ids: np.ndarray, turns: int) -> np.ndarray:
+    """The group of each query, evenly dealt even if all ids are multiples of one number."""
+    return (mix(ids.astype(np.uint64)) % np.uint64(turns)).astype(np.int32)
+
+
 def usable(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` of the vectors that take part, once each."""
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>")).where("vec_id IS NOT NULL")
@@ -175,13 +181,13 @@ def search(vectors: DataFrame, queries: DataFrame, nearest: int = NEAREST) -> Da
                 part = batch.slice(start, QUERY_ROWS)
                 asked, asking = part.column(0).to_numpy(), _matrix(part.column(1)).astype(np.float64)
                 least = _least(np.where(asked[:, None] != ids, asking @ some.T, -np.inf), nearest)
-                rows = []
+                rows, turn = [], _turns(asked, turns).tolist()
                 for i, (own, query) in enumerate(zip(asked.tolist(), asking, strict=True)):
                     cells = index.visit(query, least[i])
-                    rows += [(c, b, own % turns, own, i, wanted) for c, wanted in cells.items() for b in range(blocks[c])]
-                cell, block, turn, own, at, wanted = zip(*rows, strict=True)
+                    rows += [(c, b, turn[i], own, i, wanted) for c, wanted in cells.items() for b in range(blocks[c])]
+                cell, block, group, own, at, wanted = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(cell, pa.int32()), pa.array(block, pa.int32()), pa.array(turn, pa.int32()), pa.array(own, pa.int64()),
+                    [pa.array(cell, pa.int32()), pa.array(block, pa.int32()), pa.array(group, pa.int32()), pa.array(own, pa.int64()),
                      pa.nulls(len(own), pa.int32()), part.column(1).take(pa.array(at)), pa.array(wanted, pa.list_(pa.int32()))],
                     ["cell", "block", "turn", "id", "second", "vector", "wanted"],
                 )

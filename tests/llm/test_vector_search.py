@@ -48,6 +48,14 @@ def test_a_third_of_copies_hides_no_neighbour(spark):
     assert near == brute(dict(enumerate(m)), range(0, 9_000, 20))
 
 
+def test_queries_with_ids_of_one_multiple_fill_every_group(spark, monkeypatch):
+    sizes = np.bincount(vector_search._turns(np.arange(0, 200_000, 20), 10), minlength=10)
+    assert sizes.sum() == 10_000 and sizes.min() > 850 and sizes.max() < 1_150
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 4)
+    m = np.random.default_rng(4).normal(size=(400, 6)).astype(np.float32)
+    assert found(spark, [(i, v.tolist(), 0) for i, v in enumerate(m)]) == brute(dict(enumerate(m)), range(0, 400, 20))
+
+
 def test_recall_without_any_clusters(spark):
     m = np.random.default_rng(2).normal(size=(12_000, 16)).astype(np.float32)
     m /= np.linalg.norm(m, axis=1, keepdims=True)
