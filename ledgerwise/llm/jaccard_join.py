@@ -45,7 +45,7 @@ MARKS = 1024
 NEIGHBOURS = 4
 PARTNERS = 8
 
-_SETS = "doc_id long, class long, n_shingles long"
+_SETS = "doc_id long, copy long, class long, n_shingles long"
 _PREFIX = "token long, n int, class long, place int"
 
 
@@ -78,8 +78,8 @@ def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, l
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part, sets in _each(batches):
-        columns = [part.column("doc_id"), pa.array([_class(x) if len(x) else None for x in sets], pa.int64())]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array([len(x) for x in sets], pa.int64())], ["doc_id", "class", "n_shingles"])
+        columns = [part.column("doc_id"), part.column("copy"), pa.array([_class(x) if len(x) else None for x in sets], pa.int64())]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array([len(x) for x in sets], pa.int64())], ["doc_id", "copy", "class", "n_shingles"])
 
 
 def _new_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, str]]:
@@ -229,9 +229,10 @@ def _still_apart(shared: DataFrame, roots: DataFrame, percent: int) -> DataFrame
     return met.groupBy(*pair).agg(F.count("*").alias("met"))
 
 
-def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id``, the smallest doc_id that links lead to."""
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
+def _groups(docs: DataFrame, percent: int) -> DataFrame:
+    """``doc_id``, ``copy`` (the hashed text), ``n_shingles`` and ``root``, which the rows of a
+    group share; it is null for texts without shingles."""
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("copy")).where("doc_id IS NOT NULL")
     owners = reliable(texts.mapInArrow(_sets, _SETS))
     sketch = docs.sparkSession.sparkContext.broadcast(frequency_sketch(texts))
     prefixes = texts.mapInArrow(partial(_prefixes, sketch=sketch, percent=percent), _PREFIX)
@@ -250,15 +251,25 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
         tried = tried.unionByName(pairs)
     roots = components(links)
     placed = owners.join(roots.withColumnRenamed("node", "class"), "class", "left")
-    placed = placed.withColumn("root", F.coalesce("root", "class"))
+    return placed.withColumn("root", F.coalesce("root", "class"))
+
+
+def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id``, the smallest doc_id that links lead to."""
+    placed = _groups(docs, percent)
     first = placed.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("first"))
     return placed.join(first, "root", "left").select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component_id"))
 
 
 def keep_one(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
-    """The document with the smallest id of each group, and every row without an id."""
-    firsts = near_duplicates(docs, percent).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """The document with the smallest id of each group, and every row without an id.
+
+    Different texts may share an id: each is judged by its own group."""
+    placed, own = _groups(docs, percent), F.struct("doc_id", "copy").alias("own")
+    firsts = placed.where("root IS NOT NULL").groupBy("root").agg(F.min(own).alias("own")).select("own.*")
+    firsts = firsts.unionByName(placed.where("root IS NULL").select("doc_id", "copy")).distinct()
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("copy"))
+    kept = rows.join(firsts, ["doc_id", "copy"], "left_semi").dropDuplicates(["doc_id", "copy"]).select("doc.*")
     return kept.unionByName(docs.where("doc_id IS NULL"))
 
 

@@ -60,3 +60,11 @@ def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     found = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {**{i: 0 for i in range(1, 41)}, **{i: 100 for i in range(101, 130)}}
+
+
+def test_different_texts_with_one_id_are_all_kept(spark):
+    a, b, c = (prose(i, 60) for i in (701, 702, 703))
+    rows = [(1, a), (2, b), (2, c), (2, c), (3, b + " end"), (4, a), (4, prose(704, 60)), (5, c + " end"), (5, c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS copy")
+    kept = sorted((r.doc_id, r.text) for r in jaccard_join.keep_one(docs.repartition(3)).collect())
+    assert kept == sorted([(1, a), (2, b), (2, c), (4, prose(704, 60))])
