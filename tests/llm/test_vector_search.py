@@ -1,8 +1,9 @@
-"""Vector search against brute force: exact on few vectors, and recall on many."""
+"""Vector search against brute force: the same neighbours at every size."""
 
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from ledgerwise.llm import vector_search
 
@@ -56,9 +57,10 @@ def test_queries_with_ids_of_one_multiple_fill_every_group(spark, monkeypatch):
     assert found(spark, [(i, v.tolist(), 0) for i, v in enumerate(m)]) == brute(dict(enumerate(m)), range(0, 400, 20))
 
 
-def test_recall_without_any_clusters(spark):
-    m = np.random.default_rng(2).normal(size=(12_000, 16)).astype(np.float32)
+@pytest.mark.parametrize("n", [500, 2_000, 12_000])
+def test_recall_without_any_clusters(spark, n):
+    m = np.random.default_rng(2).normal(size=(n, 16)).astype(np.float32)
     m /= np.linalg.norm(m, axis=1, keepdims=True)
     near = found(spark, [(i, v.tolist(), 0) for i, v in enumerate(m)])
     true = brute(dict(enumerate(m)), list(near)[:200])
-    assert len(near) == 600 and np.mean([len(set(near[q]) & set(x)) / 20 for q, x in true.items()]) >= 0.9
+    assert len(near) == n // 20 and np.mean([len(set(near[q]) & set(x)) / 20 for q, x in true.items()]) == 1
