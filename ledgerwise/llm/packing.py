@@ -17,9 +17,11 @@ from __future__ import annotations
 
 import bisect
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from struct import pack as pack_ids
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -34,31 +36,48 @@ from ledgerwise.session import reliable
 MAX_TOKENS = 4096
 END_MARK = 1
 TOKENIZER = "word_bpe_49k.json"
-CACHED_WORDS = 800_000
+CACHE_BYTES = 250 << 20
+ENTRY_BYTES = 200  # what Python needs for an entry besides its text and ids
 
+_SIGNS_AFTER = re.compile(r"(.*[^\W\d_])([!-&(-/:-@[-`{-~]+)", re.DOTALL)
 _PLACES = "length int, first long, last long, uses int, sequence long, offsets array<int>"
 
 
 class WordIds(dict):
-    """The ids of space-separated chunks as bytes, found once each and forgotten when too many.
+    """The ids of space-separated chunks as bytes, found once each and forgotten when they fill ``CACHE_BYTES``.
 
-    The tokenizer drops white space and joins nothing across it, so the ids of
-    a text are those of its chunks in order.
+    The tokenizer drops white space and case and joins nothing across white space, so the ids
+    of a text are those of its chunks in order. Nor does it join letters and the signs after
+    them, apart from apostrophes, so a word is encoded once whatever signs follow it.
     """
 
     def __init__(self, path: str):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer, self.bytes = Tokenizer.from_file(path), 0
+        self.special = [x.content.lower() for x in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def __missing__(self, chunk: str) -> bytes:
+        unit = chunk.lower() if chunk.isascii() else chunk
+        if any(mark in unit.lower() for mark in self.special):
+            unit = chunk
+        elif cut := _SIGNS_AFTER.fullmatch(unit):
+            return self._keep(chunk, self[cut[1]] + self[cut[2]])
+        if unit != chunk:
+            return self._keep(chunk, self[unit])
+        found = self.tokenizer.encode(unit, add_special_tokens=False).ids
+        return self._keep(chunk, pack_ids(f"<{len(found)}I", *found))
+
+    def _keep(self, chunk: str, ids: bytes) -> bytes:
+        self[chunk] = ids
+        self.bytes += ENTRY_BYTES + len(chunk) + len(ids)
+        return ids
 
     def encode(self, text: str) -> np.ndarray:
-        chunks = text.split(" ")
-        if len(self) >= CACHED_WORDS:
+        if self.bytes > CACHE_BYTES:
             self.clear()
-        if new := [chunk for chunk in set(chunks) if chunk not in self]:
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.update((chunk, pack_ids(f"<{len(x.ids)}I", *x.ids)) for chunk, x in zip(new, found, strict=True))
-        return np.frombuffer(b"".join(map(self.__getitem__, chunks)), "<u4")
+            self.bytes = 0
+        return np.frombuffer(b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))), "<u4")
 
 
 @lru_cache(2)
@@ -66,8 +85,9 @@ def word_ids(path: str) -> WordIds:
     return WordIds(path)
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = MAX_TOKENS) -> DataFrame:
-    """``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (little-endian, 32 bits each)."""
+def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = MAX_TOKENS, checksums: bool = False) -> DataFrame:
+    """``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (little-endian, 32 bits each), or
+    instead of the ids their checksum, ``ids_crc32``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = word_ids(tokenizer_path)
@@ -78,13 +98,14 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = MAX_TOK
                     ids = np.append(known.encode(text or ""), np.uint32(END_MARK)).astype("<u4")
                     for piece, start in enumerate(range(0, len(ids), max_tokens)):
                         own = ids[start : start + max_tokens]
-                        rows.append((doc_id, piece, start, len(own), own.tobytes()))
+                        rows.append((doc_id, piece, start, len(own), crc32(own) if checksums else own.tobytes()))
                 columns = [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", last])
 
-    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+    last, kind = ("ids_crc32", "long") if checksums else ("ids", "binary")
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64() if checksums else pa.binary()]
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return texts.mapInArrow(cut, f"doc_id long, piece int, start long, length long, {last} {kind}")
 
 
 class _Lengths:
@@ -195,6 +216,5 @@ def default_tokenizer() -> str:
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Where each piece of every document lies, with a checksum of its ids."""
-    pieces = token_pieces(documents(spark, data_dir), tokenizer_path or default_tokenizer())
-    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(reliable(summed), ["doc_id", "piece"])
+    pieces = token_pieces(documents(spark, data_dir), tokenizer_path or default_tokenizer(), checksums=True)
+    return pack(reliable(pieces), ["doc_id", "piece"])

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import zlib
 
+import numpy as np
 from tokenizers import Tokenizer
 
 from ledgerwise.llm import packing
@@ -11,7 +13,7 @@ from tests.llm.rows import ODD, frame, prose
 
 
 def test_pieces_join_to_the_ids_of_the_whole_text(spark):
-    marks = "it's <|endoftext|> x<|endoftext|>y 12.5% á e ́   İI ..  --\n\tΣΑΣ"
+    marks = "it's <|endoftext|> x<|endoftext|>y <|EndOfText|>, <|startoftext|>. 12.5% á e ́   İI ..  --\n\tΣΑΣ"
     texts = [*ODD, marks, *(prose(i, 150 + 40 * i) for i in range(12)), prose(7, 6000)]
     docs = frame(spark, texts).selectExpr("*", "1 AS length", "'x' AS piece")
     pieces = packing.token_pieces(docs, packing.default_tokenizer(), 512).cache()
@@ -57,3 +59,14 @@ def test_two_pieces_replace_one_that_leaves_a_gap():
 def test_empty_table_packs_to_nothing(spark):
     pieces = packing.token_pieces(frame(spark, ["a"]).limit(0), packing.default_tokenizer())
     assert packing.pack(pieces, ["doc_id", "piece"]).count() == 0
+
+
+def test_registered_columns_hold_the_checksums(spark, scratch_dir):
+    texts = [*ODD, "Word, word. WORD!", prose(3, 5000)]
+    frame(spark, texts).write.parquet(f"{scratch_dir}/documents.parquet")
+    whole, found = Tokenizer.from_file(packing.default_tokenizer()), {}
+    for r in packing.packed_sequences(spark, scratch_dir).collect():
+        ids = (whole.encode(texts[r.doc_id - 1] or "", add_special_tokens=False).ids + [1])[r.start : r.start + 4096]
+        assert (r.length, r.ids_crc32) == (len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+        found[r.doc_id] = found.get(r.doc_id, 0) + r.length
+    assert found == {i: len(whole.encode(t or "", add_special_tokens=False).ids) + 1 for i, t in enumerate(texts, 1)}
