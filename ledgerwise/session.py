@@ -45,9 +45,15 @@ def reliable(df: DataFrame) -> DataFrame:
     Later uses of the result all read the same stored rows, even when the
     plan holds expressions such as partition ids that are only stable for a
     single evaluation.
+
+    Spark deletes the shuffle files behind the result when the driver collects
+    garbage, which one with much free memory may put off until the disks are full.
+    So it is asked to.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    stored = df.checkpoint(eager=True)
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return stored
 
 
 def is_local_path(path: str) -> bool:
