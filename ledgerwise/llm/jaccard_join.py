@@ -25,11 +25,11 @@ nothing. Rows without ``doc_id`` are not compared. Repeated rows are equal sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,11 +41,12 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 SKETCH_BITS = 20
 SKETCH_PARTS = 32
-MARKS = 1024
+LEAST_MARKS, MOST_MARKS = 1 << 10, 1 << 17
 NEIGHBOURS = 4
 PARTNERS = 8
+BROADCAST_ROWS = 1_000_000  # three numbers each
 
-_SETS = "doc_id long, copy long, class long, n_shingles long"
+_SETS = "doc_id long, copy long, class long, n_shingles long, marks array<long>"
 _PREFIX = "token long, n int, class long, place int"
 
 
@@ -76,20 +77,34 @@ def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, l
             yield part, shingle_sets(part.column("text"))
 
 
+def _marks(shingles: np.ndarray) -> np.ndarray:
+    """The parity of a set's shingle count in each of at least twice as many hash bins, as bits."""
+    bins = min(max(LEAST_MARKS, 2 << (len(shingles) - 1).bit_length()), MOST_MARKS)
+    odd = np.bincount((shingles % np.uint64(bins)).astype(np.int64), minlength=bins) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The class and size of each text's set, and the marks of each distinct set of a task."""
+    seen: set[int | None] = {None}
     for part, sets in _each(batches):
-        columns = [part.column("doc_id"), part.column("copy"), pa.array([_class(x) if len(x) else None for x in sets], pa.int64())]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array([len(x) for x in sets], pa.int64())], ["doc_id", "copy", "class", "n_shingles"])
+        classes = [_class(x) if len(x) else None for x in sets]
+        marks = []
+        for own, shingles in zip(classes, sets, strict=True):
+            marks.append(None if own in seen else _marks(shingles))
+            seen.add(own)
+        columns = [part.column("doc_id"), part.column("copy"), pa.array(classes, pa.int64()), pa.array([len(x) for x in sets], pa.int64())]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(marks, pa.list_(pa.int64()))], ["doc_id", "copy", "class", "n_shingles", "marks"])
 
 
-def _new_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, str]]:
+def _new_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct set of a task once, so that copies shrink before any shuffle."""
     seen: set[int] = set()
-    for part, sets in _each(batches):
-        for i, shingles in enumerate(sets):
+    for _, sets in _each(batches):
+        for shingles in sets:
             if len(shingles) and (own := _class(shingles)) not in seen:
                 seen.add(own)
-                yield own, shingles, part.column("text")[i].as_py()
+                yield own, shingles
 
 
 def _bins(shingles: np.ndarray, bits: int) -> np.ndarray:
@@ -98,7 +113,7 @@ def _bins(shingles: np.ndarray, bits: int) -> np.ndarray:
 
 def _count_bins(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
     counts, waiting, n = np.zeros(1 << bits, np.int64), [], 0
-    for _, shingles, _ in _new_sets(batches):
+    for _, shingles in _new_sets(batches):
         waiting.append(_bins(shingles, bits))
         n += len(shingles)
         if n >= 1 << bits:
@@ -139,7 +154,7 @@ def _prefixes(batches: Iterator[pa.RecordBatch], sketch, percent: int) -> Iterat
                    np.repeat(np.array(owners, np.int64), lengths), np.concatenate([np.arange(n, dtype=np.int32) for n in lengths])]
         return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["token", "n", "class", "place"])
 
-    for own, shingles, _ in _new_sets(batches):
+    for own, shingles in _new_sets(batches):
         n = len(shingles)
         order = np.argsort(counts[_bins(shingles, bits)], kind="stable")  # ties stay in hash order
         tokens.append(shingles[order[: n - -(-percent * n // 100) + 1]])
@@ -152,30 +167,16 @@ def _prefixes(batches: Iterator[pa.RecordBatch], sketch, percent: int) -> Iterat
         yield rows()
 
 
-def _payloads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of each set: its size, the parity of its shingle count in each of 1,024 hash bins,
-    and the text to verify pairs with."""
-    pack = zstandard.ZstdCompressor(level=1)
-    for own, shingles, text in _new_sets(batches):
-        odd = np.bincount((shingles % np.uint64(MARKS)).astype(np.int64), minlength=MARKS) & 1
-        marks = np.packbits(odd.astype(np.uint8)).view(np.int64)
-        yield pa.RecordBatch.from_pydict(
-            {"class": [own], "n": [len(shingles)], "marks": [marks], "packed": [pack.compress(text.encode())]}
-        )
-
-
-@lru_cache(512)
-def _unpacked(data: bytes) -> np.ndarray:
-    return shingle_sets(pa.array([zstandard.decompress(data).decode()]))[0]
-
-
 def _similar(percent: int):
     def verify(first: pa.Array, second: pa.Array) -> pa.Array:
+        """Whether two texts link. Each distinct text of a slice is cut into shingles once."""
         out = []
-        for x, y in zip(first, second, strict=True):
-            a, b = _unpacked(x.as_py()), _unpacked(y.as_py())
-            common = len(np.intersect1d(a, b, assume_unique=True))
-            out.append(100 * common >= percent * (len(a) + len(b) - common))
+        for part in slices(pa.RecordBatch.from_arrays([first, second], ["text", "other"])):
+            distinct = pa.concat_arrays(part.columns).unique()
+            sets = dict(zip(distinct.to_pylist(), shingle_sets(distinct), strict=True))
+            for a, b in ((sets[x], sets[y]) for x, y in zip(*(c.to_pylist() for c in part.columns), strict=True)):
+                union = len(np.union1d(a, b))
+                out.append(100 * (len(a) + len(b) - union) >= percent * union)
         return pa.array(out, pa.bool_())
 
     return F.arrow_udf(verify, "boolean")
@@ -186,18 +187,43 @@ def _needed(a: str, b: str, percent: int) -> Column:
     return F.ceil(percent * (F.col(a) + F.col(b)) / F.lit(100.0 + percent) - F.lit(1e-9))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that link. Bins whose parity differs each hold a shingle of one set
-    only. This suffix filter drops most pairs; the rest carry their texts to the final check."""
-    side = lambda x, *what: sets.select(F.col("class").alias(x), *(F.col(w).alias(f"{w}_{x}") for w in what))
-    marked = pairs.join(side("a", "n", "marks"), "a").join(side("b", "n", "marks"), "b")
-    apart = F.aggregate(
-        F.zip_with("marks_a", "marks_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x
-    )
+def _folded(marks: str, other: str) -> Column:
+    """Marks over as many bins as those of the other set, which may have half as many."""
+    half = F.size(other)
+    halves = F.slice(marks, 1, half), F.slice(marks, half + 1, half)
+    return F.when(F.size(marks) > half, F.zip_with(*halves, lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(marks))
+
+
+def _sizes_fit(percent: int) -> Column:
+    """The length filter."""
+    return (100 * F.col("n_a") >= percent * F.col("n_b")) & (100 * F.col("n_b") >= percent * F.col("n_a"))
+
+
+def _close(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that may link by their sizes and marks. Bins whose parity differs each
+    hold a shingle of one set only."""
+    side = lambda x: sets.select(F.col("class").alias(x), *(F.col(w).alias(f"{w}_{x}") for w in ("n", "marks")))
+    marked = pairs.join(side("a"), "a").join(side("b"), "b").where(_sizes_fit(percent))
+    differs = F.zip_with(_folded("marks_a", "marks_b"), _folded("marks_b", "marks_a"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(differs, F.lit(0), lambda total, x: total + x)
     sizes = marked.select("a", "b", "n_a", "n_b", apart.alias("apart"))
-    close = sizes.where((F.col("n_a") + F.col("n_b") - F.col("apart")) / 2 >= _needed("n_a", "n_b", percent)).select("a", "b")
-    texts = close.join(side("a", "packed"), "a").join(side("b", "packed"), "b")
-    return texts.where(_similar(percent)("packed_a", "packed_b")).select("a", "b")
+    return sizes.where((F.col("n_a") + F.col("n_b") - F.col("apart")) / 2 >= _needed("n_a", "n_b", percent)).select("a", "b")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that link. Only texts of pairs that pass the suffix filter are read again."""
+    close = reliable(_close(pairs, sets, percent))
+    wanted = close.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    owners = reliable(sets.join(wanted, "class", "left_semi").select("class", "doc_id", "copy"))
+    few = owners.count() <= BROADCAST_ROWS
+    found = texts.join(F.broadcast(owners) if few else owners, ["doc_id", "copy"]).select("class", "text").dropDuplicates(["class"])
+    side = lambda x: found.select(F.col("class").alias(x), F.col("text").alias(f"text_{x}"))
+    return close.join(side("a"), "a").join(side("b"), "b").where(_similar(percent)("text_a", "text_b")).select("a", "b")
+
+
+def _early(percent: int) -> Column:
+    """Whether a set can have its first common shingle with a set of its size or larger here."""
+    return F.col("n") - F.col("place") >= _needed("n", "n", percent)
 
 
 def _most_met(pairs: DataFrame, owner: list[str], partners: int) -> DataFrame:
@@ -219,12 +245,15 @@ def _still_apart(shared: DataFrame, roots: DataFrame, percent: int) -> DataFrame
     root = F.coalesce("root", "class")
     rows = rooted.select("token", "class", "n", "place", root.alias("root"), F.min(root).over(by_token).alias("main"),
                          F.max(root).over(by_token).alias("other")).where("main != other")
-    a = rows.where("root != main").select("token", *(F.col(x).alias(f"{x}_a") for x in ("class", "n", "place", "root")))
-    b = rows.select("token", *(F.col(x).alias(f"{x}_b") for x in ("class", "n", "place", "root")))
-    length = (100 * F.col("n_a") >= percent * F.col("n_b")) & (100 * F.col("n_b") >= percent * F.col("n_a"))
+    side = lambda x, rows: rows.select("token", *(F.col(c).alias(f"{c}_{x}") for c in ("class", "n", "place", "root")))
+    early, minor = _early(percent), F.col("root") != F.col("main")
+    # Only sets that hold the shingle early meet larger ones, so a passage that many texts share but that
+    # comes late in all of them pairs none.
+    up = side("a", rows.where(minor & early)).join(side("b", rows), "token").where("n_a <= n_b")
+    down = side("a", rows.where(minor)).join(side("b", rows.where(early)), "token").where("n_a > n_b")
     # Nothing in common comes before a pair's first common shingle, so a pair that links passes there.
     most = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
-    met = a.join(b, "token").where(F.col("root_a") != F.col("root_b")).where(length & (most >= _needed("n_a", "n_b", percent)))
+    met = up.unionByName(down).where(F.col("root_a") != F.col("root_b")).where(_sizes_fit(percent) & (most >= _needed("n_a", "n_b", percent)))
     pair = [F.col("class_a").alias("a"), F.col("class_b").alias("b"), F.col("root_b").alias("root")]
     return met.groupBy(*pair).agg(F.count("*").alias("met"))
 
@@ -238,16 +267,17 @@ def _groups(docs: DataFrame, percent: int) -> DataFrame:
     prefixes = texts.mapInArrow(partial(_prefixes, sketch=sketch, percent=percent), _PREFIX)
     by_token, by_size = Window.partitionBy("token"), Window.partitionBy("token").orderBy("n", "class")
     near = F.array_compact(F.array(*(F.lag("class", k).over(by_size) for k in range(1, NEIGHBOURS + 1))))
-    ends = {"near": near, "low": F.min("class").over(by_token), "high": F.max("class").over(by_token)}
-    shared = reliable(prefixes.withColumns(ends).where("low != high").drop("low", "high"))
-    sets = texts.mapInArrow(_payloads, "class long, n long, marks array<long>, packed binary")
-    sets = reliable(sets.join(shared.select("class").distinct(), "class", "left_semi").dropDuplicates(["class"]))
+    ends = {"near": near, "low": F.min("class").over(by_token), "high": F.max("class").over(by_token),
+            "early": F.bool_or(_early(percent)).over(by_token)}
+    shared = reliable(prefixes.withColumns(ends).where("low != high AND early").drop("low", "high", "early"))
+    sets = owners.where("marks IS NOT NULL").join(shared.select("class").distinct(), "class", "left_semi").dropDuplicates(["class"])
+    sets = reliable(sets.withColumnRenamed("n_shingles", "n"))
     tried = reliable(_neighbours(shared))
-    links = reliable(_verified(tried, sets, percent))
+    links = reliable(_verified(tried, sets, texts, percent))
     for partners in (PARTNERS, None):  # a few pairs for each class that is still apart, then all that are left
         apart = _still_apart(shared, components(links), percent).join(tried, ["a", "b"], "left_anti")
         pairs = reliable(_most_met(apart, ["a", "root"], partners) if partners else apart.select("a", "b"))
-        links = reliable(links.unionByName(_verified(pairs, sets, percent)))
+        links = reliable(links.unionByName(_verified(pairs, sets, texts, percent)))
         tried = tried.unionByName(pairs)
     roots = components(links)
     placed = owners.join(roots.withColumnRenamed("node", "class"), "class", "left")
