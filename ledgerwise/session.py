@@ -46,14 +46,13 @@ def reliable(df: DataFrame) -> DataFrame:
     plan holds expressions such as partition ids that are only stable for a
     single evaluation.
 
-    Spark deletes the shuffle files behind the result when the driver collects
+    Spark deletes the shuffle files behind earlier results when the driver collects
     garbage, which one with much free memory may put off until the disks are full.
-    So it is asked to.
+    So it is asked to first.
     """
     checkpoint_root(df.sparkSession)
-    stored = df.checkpoint(eager=True)
     df.sparkSession.sparkContext._jvm.System.gc()
-    return stored
+    return df.checkpoint(eager=True)
 
 
 def is_local_path(path: str) -> bool:
