@@ -226,36 +226,47 @@ def _early(percent: int) -> Column:
     return F.col("n") - F.col("place") >= _needed("n", "n", percent)
 
 
-def _most_met(pairs: DataFrame, owner: list[str], partners: int) -> DataFrame:
-    """Of candidate pairs with their number of common prefix shingles, the best few of each owner."""
-    order = Window.partitionBy(*owner).orderBy(F.desc("met"), "b")
+def _most_met(pairs: DataFrame, partners: int) -> DataFrame:
+    """Of candidate pairs with their number of common prefix shingles, the best few of each class."""
+    order = Window.partitionBy("a").orderBy(F.desc("met"), "b")
     return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= partners).select("a", "b")
 
 
 def _neighbours(shared: DataFrame) -> DataFrame:
     """A few promising pairs for each class: those next to it in size, at most of its shingles."""
     met = shared.select(F.col("class").alias("a"), F.explode("near").alias("b")).where("a != b")
-    return _most_met(met.groupBy("a", "b").agg(F.count("*").alias("met")), ["a"], PARTNERS)
+    return _most_met(met.groupBy("a", "b").agg(F.count("*").alias("met")), PARTNERS)
 
 
-def _still_apart(shared: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """The pairs of classes in different components that pass the length and positional filters."""
-    rooted = shared.join(roots.withColumnRenamed("node", "class"), "class", "left")
-    by_token = Window.partitionBy("token")
+def _still_apart(shared: DataFrame, links: DataFrame, percent: int, few: bool) -> DataFrame:
+    """The pairs of classes in different components that pass the length and positional filters.
+
+    With ``few``, a class only meets some others of each of its shingles: the one with the fewest
+    rarer shingles, which is the closest to what the rest were copied from, and a few in hashed order."""
+    roots = components(links).withColumnRenamed("node", "class")
+    rooted = shared.join(roots, "class", "left")
+    by_token, by_chance = Window.partitionBy("token"), Window.partitionBy("token").orderBy(F.xxhash64("class"), "class")
     root = F.coalesce("root", "class")
     rows = rooted.select("token", "class", "n", "place", root.alias("root"), F.min(root).over(by_token).alias("main"),
                          F.max(root).over(by_token).alias("other")).where("main != other")
-    side = lambda x, rows: rows.select("token", *(F.col(c).alias(f"{c}_{x}") for c in ("class", "n", "place", "root")))
-    early, minor = _early(percent), F.col("root") != F.col("main")
-    # Only sets that hold the shingle early meet larger ones, so a passage that many texts share but that
-    # comes late in all of them pairs none.
-    up = side("a", rows.where(minor & early)).join(side("b", rows), "token").where("n_a <= n_b")
-    down = side("a", rows.where(minor)).join(side("b", rows.where(early)), "token").where("n_a > n_b")
+    own = ("class", "n", "place", "root")
+    side = lambda x, rows: rows.select("token", *(F.col(c).alias(f"{c}_{x}") for c in own))
+    if few:
+        others = [F.lag(F.struct(*own), k).over(by_chance) for k in range(1, NEIGHBOURS + 1)]
+        near = F.array_compact(F.array(F.min_by(F.struct(*own), F.struct("place", "class")).over(by_token), *others))
+        met = rows.withColumn("near", near).select(*(F.col(c).alias(f"{c}_a") for c in own), F.explode("near").alias("b"))
+        met = met.select("*", *(F.col(f"b.{c}").alias(f"{c}_b") for c in own))
+    else:
+        # Only sets that hold the shingle early meet larger ones, so a passage that many texts share but
+        # that comes late in all of them pairs none.
+        early, minor = _early(percent), F.col("root") != F.col("main")
+        up = side("a", rows.where(minor & early)).join(side("b", rows), "token").where("n_a <= n_b")
+        down = side("a", rows.where(minor)).join(side("b", rows.where(early)), "token").where("n_a > n_b")
+        met = up.unionByName(down)
     # Nothing in common comes before a pair's first common shingle, so a pair that links passes there.
     most = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
-    met = up.unionByName(down).where(F.col("root_a") != F.col("root_b")).where(_sizes_fit(percent) & (most >= _needed("n_a", "n_b", percent)))
-    pair = [F.col("class_a").alias("a"), F.col("class_b").alias("b"), F.col("root_b").alias("root")]
-    return met.groupBy(*pair).agg(F.count("*").alias("met"))
+    met = met.where(F.col("root_a") != F.col("root_b")).where(_sizes_fit(percent) & (most >= _needed("n_a", "n_b", percent)))
+    return met.groupBy(F.col("class_a").alias("a"), F.col("class_b").alias("b")).agg(F.count("*").alias("met"))
 
 
 def _groups(docs: DataFrame, percent: int) -> DataFrame:
@@ -274,9 +285,9 @@ def _groups(docs: DataFrame, percent: int) -> DataFrame:
     sets = reliable(sets.withColumnRenamed("n_shingles", "n"))
     tried = reliable(_neighbours(shared))
     links = reliable(_verified(tried, sets, texts, percent))
-    for partners in (PARTNERS, None):  # a few pairs for each class that is still apart, then all that are left
-        apart = _still_apart(shared, components(links), percent).join(tried, ["a", "b"], "left_anti")
-        pairs = reliable(_most_met(apart, ["a", "root"], partners) if partners else apart.select("a", "b"))
+    for few in (True, False):  # a few pairs for each class that is still apart, then all that are left
+        apart = _still_apart(shared, links, percent, few).join(tried, ["a", "b"], "left_anti")
+        pairs = reliable(_most_met(apart, PARTNERS) if few else apart.select("a", "b"))
         links = reliable(links.unionByName(_verified(pairs, sets, texts, percent)))
         tried = tried.unionByName(pairs)
     roots = components(links)
