@@ -25,6 +25,7 @@ from ledgerwise.functions.cells import (
 )
 from ledgerwise.functions.money import (
     expense_part,
+    format_fixed,
     format_money,
     format_pct,
     mask_factor,
@@ -44,6 +45,7 @@ __all__ = [
     "expense_part",
     "flag_int",
     "flag_from_text",
+    "format_fixed",
     "format_money",
     "format_pct",
     "in_month",

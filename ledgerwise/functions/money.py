@@ -44,6 +44,13 @@ def format_money(value: Column | str, symbol: Column | str) -> Column:
     return F.concat(_col(symbol), F.format_number(F.bround(_col(value), 0), 0))
 
 
+def format_fixed(value: Column | str, decimals: int) -> Column:
+    """An exact decimal rounded half-even to so many decimals, ungrouped: ``-1260.5``.
+
+    Decimals have no negative zero, so what rounds to zero prints without a minus."""
+    return F.bround(_col(value), decimals).cast(f"decimal(38,{decimals})").cast("string")
+
+
 def format_pct(value: Column | str) -> Column:
     """Percentage text with exactly one decimal, rounded half-even: ``12.5%``.
 

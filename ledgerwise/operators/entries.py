@@ -28,8 +28,8 @@ def category_domain(categories: DataFrame) -> DataFrame:
     )
 
 
-def cash_entries_to_rows(entries: DataFrame, categories: DataFrame) -> DataFrame:
-    """Signed ledger rows for every submission, without validating it.
+def cash_entries_to_rows(entries: DataFrame, categories: DataFrame, *further: str) -> DataFrame:
+    """Signed ledger rows for every submission, without validating it, with any ``further`` columns.
 
     Direction is the stored one, else income when the book lists the category
     with ``default_income``, else expense. An expense negates the typed
@@ -54,6 +54,7 @@ def cash_entries_to_rows(entries: DataFrame, categories: DataFrame) -> DataFrame
         "description",
         F.coalesce(F.col("is_recurrent"), F.lit(True)).alias("is_recurrent"),
         F.coalesce(F.col("is_included"), F.lit(True)).alias("is_included"),
+        *further,
     )
 
 
