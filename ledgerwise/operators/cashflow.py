@@ -111,6 +111,13 @@ def monthly_net_series(kept: DataFrame) -> DataFrame:
     )
 
 
+def monthly_spending(kept: DataFrame) -> DataFrame:
+    """Spending (positive) and balance per book for every month of ``monthly_net_series``."""
+    spent = dated(expense_rows(kept)).groupBy("ledger_id", month_start("txn_date").alias("month")).agg((-F.sum("amount")).alias("spent"))
+    return monthly_net_series(kept).join(spent, ["ledger_id", "month"], "left").select(
+        "ledger_id", "month", F.coalesce("spent", F.lit(0)).alias("spent"), F.col("net").alias("balance"))
+
+
 def monthly_net_by_include(ledger: DataFrame) -> DataFrame:
     """Net per book, month end and include flag, over rows with both flags set."""
     rows = ledger.where(

@@ -81,8 +81,11 @@ def cash_dashboard(
     include: Iterable[bool] = cashflow.DEFAULT_INCLUDE,
 ) -> DataFrame:
     """Headline numbers of every cash book with their display text."""
-    books = tables.books(spark, data_dir)
-    kept = kept_rows(spark, data_dir, recurrent, include)
+    return cash_headline(kept_rows(spark, data_dir, recurrent, include), tables.books(spark, data_dir), as_of)
+
+
+def cash_headline(kept: DataFrame, books: DataFrame, as_of: _dt.date | str | None = None) -> DataFrame:
+    """The same for given rows and books."""
     start, _ = month_bounds(as_of)
     headline = cashflow.month_headline(kept, books, as_of)
     symbols = books.select("ledger_id", "currency")

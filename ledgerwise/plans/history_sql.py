@@ -88,3 +88,26 @@ SELECT ledger_id, position_id, NULL, currency || ' ' || CAST({_rounded("amount_o
   currency || ' ' || CAST({_rounded("amount_closing", 100)} AS VARCHAR),
   CAST(CAST(round((closing_date - opening_date) / 3.0) * 0.1 AS DECIMAL(18,1)) AS VARCHAR)
 FROM positions JOIN (SELECT ledger_id, currency FROM books) USING (ledger_id)"""
+
+# ``:first_label`` and ``:second_label`` are the chosen labels as quoted text.
+CHOSEN_BOOKS_REPORT = f"""WITH {CASH_BLOCKS}, {HOLDING_BLOCKS},
+chosen AS (SELECT * FROM books WHERE label IN (:first_label, :second_label)),
+spans AS (
+  SELECT ledger_id, date_trunc('month', min(txn_date)) AS lo, date_trunc('month', max(txn_date)) AS hi
+  FROM kept WHERE txn_date IS NOT NULL GROUP BY 1
+),
+months AS (SELECT ledger_id, unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 MONTH)) AS month FROM spans),
+cash AS (
+  SELECT m.ledger_id, m.month, -coalesce(sum(CASE WHEN k.amount < 0 THEN k.amount END), 0) AS spent, coalesce(sum(k.amount), 0) AS balance
+  FROM months m LEFT JOIN kept k ON k.ledger_id = m.ledger_id AND date_trunc('month', k.txn_date) = m.month GROUP BY 1, 2
+),
+flows AS (
+  SELECT ledger_id, month, coalesce(sum(i), 0) AS invested, coalesce(sum(r), 0) AS received FROM (
+    SELECT ledger_id, date_trunc('month', opening_date) AS month, amount_opening AS i, NULL AS r FROM positions
+    UNION ALL SELECT ledger_id, date_trunc('month', closing_date), NULL, amount_closing FROM positions)
+  WHERE month IS NOT NULL GROUP BY 1, 2
+)
+SELECT c.ledger_id, c.label, c.kind, c.currency, CAST(h.month AS DATE) AS month, CAST(h.spent AS DECIMAL(28,2)), CAST(h.balance AS DECIMAL(28,2)),
+  CAST(h.invested AS DECIMAL(28,2)), CAST(h.received AS DECIMAL(28,2))
+FROM chosen c JOIN (SELECT ledger_id, month, spent, balance, NULL AS invested, NULL AS received FROM cash
+  UNION ALL SELECT ledger_id, month, NULL, NULL, invested, received FROM flows) h ON h.ledger_id = c.ledger_id"""

@@ -11,13 +11,16 @@ the same tables.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwise import schemas
 from ledgerwise.functions import month_start
-from ledgerwise.operators import cashflow, edits, entries, ingest, masking, ordering, portfolio
+from ledgerwise.operators import cashflow, catalog, edits, entries, ingest, masking, ordering, portfolio
 from ledgerwise.plans import cash_reports, portfolio_reports
 from ledgerwise.plans.inputs import clean_ledger, clean_positions, parsed_cash, parsed_holdings
 from ledgerwise.session import reliable, run_folder
@@ -74,6 +77,29 @@ def ingest_holding_sheets(spark: SparkSession, data_dir: str, out_dir: str | Non
     return read_positions(spark, f"{out}/positions")
 
 
+SHEET_LEDGER = (
+    "ledger_id string, sheet_row bigint, txn_date date, amount decimal(18,2), category string, "
+    "description string, is_recurrent boolean, is_included boolean"
+)
+
+
+def ingest_sheet_files(spark: SparkSession, sheets: str, books: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Load cash books from exported sheet files, in which a row's id is its place in its sheet.
+
+    Writes the clean ledger by book and the rejected rows with their reason; a rerun replaces both."""
+    out = _out(spark, out_dir, "ingest-sheets")
+    lines = tables.read_sheets(spark, sheets, schemas.CASH_CELLS).withColumnRenamed("sheet_row", "txn_id")
+    parsed = ingest.parse_cash_rows(lines, books).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sinks.write_table(ingest.clean_cash_rows(parsed).withColumnRenamed("txn_id", "sheet_row"), f"{out}/sheet_ledger")
+        rejects = ingest.cash_rejects(parsed).withColumnRenamed("txn_id", "sheet_row")
+        sinks.write_table(rejects, f"{out}/sheet_quarantine", partition_by=())
+    finally:
+        parsed.unpersist()
+    columns = [c.split()[0] for c in SHEET_LEDGER.replace("18,2", "18").split(", ")]
+    return spark.read.schema(SHEET_LEDGER).parquet(f"{out}/sheet_ledger").select(*columns)
+
+
 def nightly_cash_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the raw sheets, append accepted submissions, merge the edit log,
     save the ledger partitioned by book and its monthly reports.
@@ -240,15 +266,15 @@ def export_masked_ledger(spark: SparkSession, ledger: DataFrame, salt: str, out_
 
 
 def stored_ledger(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    """The ledger stored under ``out``, ingested from the cash sheets only if there is none."""
-    if tables.read_if_present(spark, f"{out}/ledger") is None:
+    """The ledger stored under ``out``, ingested from the cash sheets if there is no complete one."""
+    if not tables.is_complete(spark, f"{out}/ledger"):
         ingest_cash_sheets(spark, data_dir, out)
     return read_ledger(spark, f"{out}/ledger")
 
 
 def stored_positions(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    """The positions stored under ``out``, ingested from the portfolio sheets only if there are none."""
-    if tables.read_if_present(spark, f"{out}/positions") is None:
+    """The positions stored under ``out``, ingested from the portfolio sheets if there is no complete table."""
+    if not tables.is_complete(spark, f"{out}/positions"):
         ingest_holding_sheets(spark, data_dir, out)
     return read_positions(spark, f"{out}/positions")
 
@@ -364,6 +390,41 @@ def investment_dashboard(spark: SparkSession, data_dir: str, as_of=None, out_dir
     return spark.read.parquet(f"{out}/investment_headline")
 
 
+def chosen_books_report(
+    spark: SparkSession,
+    data_dir: str,
+    labels: Iterable[str],
+    as_of=None,
+    recurrent=cashflow.DEFAULT_RECURRENT,
+    include=cashflow.DEFAULT_INCLUDE,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """The monthly history of the books with the given labels; their headlines are stored too.
+
+    Only the folders of the chosen books are read from the stored ledger and positions, which are
+    ingested first if there are none. An unknown label fails before anything is written."""
+    chosen = catalog.resolve_books(tables.books(spark, data_dir), labels)
+    # The ids of the books that somebody named, so that their folders can be picked.
+    own: dict[str, list[str]] = {"cash": [], "positions": []}
+    for row in chosen.select("ledger_id", "kind").collect():
+        own[row.kind].append(row.ledger_id)
+    out, histories = _out(spark, out_dir, "chosen-books"), []
+    if own["cash"]:
+        ledger = stored_ledger(spark, data_dir, out).where(F.col("ledger_id").isin(own["cash"]))
+        kept = cashflow.flag_filter(ledger, recurrent, include)
+        sinks.write_table(cash_reports.cash_headline(kept, chosen, as_of), f"{out}/chosen_cash_headline", partition_by=())
+        histories.append(cashflow.monthly_spending(kept))
+    if own["positions"]:
+        positions = stored_positions(spark, data_dir, out).where(F.col("ledger_id").isin(own["positions"]))
+        headline = portfolio_reports.investment_headline(positions, chosen, as_of)
+        sinks.write_table(headline, f"{out}/chosen_investment_headline", partition_by=())
+        histories.append(portfolio.monthly_flows(positions))
+    history = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), histories)
+    missing = {c: F.lit(None) for c in ("spent", "balance", "invested", "received") if c not in history.columns}
+    money = [F.col(c).cast("decimal(28,2)").alias(c) for c in ("spent", "balance", "invested", "received")]
+    return history.withColumns(missing).join(chosen, "ledger_id").select("ledger_id", "label", "kind", "currency", "month", *money)
+
+
 def masked_share_export(spark: SparkSession, data_dir: str, salt: str, out_dir: str | None = None) -> DataFrame:
     """Write a masked copy of the clean ledger to its own folder and return it."""
     out = _out(spark, out_dir, "masked-export")

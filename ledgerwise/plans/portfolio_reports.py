@@ -68,8 +68,11 @@ def investment_dashboard(
 ) -> DataFrame:
     """This month's money invested and received and the capital still open,
     with display text, for every portfolio."""
-    books = tables.books(spark, data_dir)
-    positions = clean_positions(spark, data_dir)
+    return investment_headline(clean_positions(spark, data_dir), tables.books(spark, data_dir), as_of)
+
+
+def investment_headline(positions: DataFrame, books: DataFrame, as_of: _dt.date | str | None = None) -> DataFrame:
+    """The same for given positions and books."""
     start, _ = month_bounds(as_of)
     flows = portfolio.month_flows(positions, books, as_of)
     totals = portfolio.active_total(portfolio.active_positions(positions), books)

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerwise import schemas
 
@@ -34,20 +36,37 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
-def read_sheet_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV sheet exports with a header and an all-text schema.
+def read_sheets(spark: SparkSession, folder: str, cells: tuple[str, ...]) -> DataFrame:
+    """CSV sheets stored as ``<folder>/ledger_id=<book>/<file>.csv``, one row per sheet line.
 
-    Surplus trailing columns are ignored (PERMISSIVE mode); a quoted cell may
-    hold commas and line breaks.
+    ``sheet_row`` is a line's place in its book's sheet, from 1 after the header. A sheet may span
+    several files, each with a header; they follow each other in the order of their names. A quoted
+    cell may hold commas and line breaks, so one task reads a file as a whole. Cells stay text, and
+    empty ones are NULL; surplus columns are ignored.
     """
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("multiLine", True)
-        .option("escape", '"')
-        .csv(path)
+    text = StructType([StructField(name, StringType()) for name in (*cells, "ledger_id")])
+    lines = (
+        spark.read.schema(text)
+        .options(header=True, enforceSchema=True, mode="PERMISSIVE", multiLine=True, escape='"', emptyValue="")
+        .csv(folder)
+        .select("ledger_id", *(F.nullif(c, F.lit("")).alias(c) for c in cells), F.col("_metadata.file_name").alias("_file"),
+                F.monotonically_increasing_id().alias("_line"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    # Ids grow with the lines of a file, so its first one turns them into places.
+    files = lines.groupBy("ledger_id", "_file").agg(F.min("_line").alias("_first"), F.count("*").alias("_lines"))
+    before = Window.partitionBy("ledger_id").orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = files.withColumn("_before", F.coalesce(F.sum("_lines").over(before), F.lit(0))).drop("_lines")
+    place = F.col("_line") - F.col("_first") + F.col("_before") + 1
+    return lines.join(starts, ["ledger_id", "_file"]).select("ledger_id", place.alias("sheet_row"), *cells)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write of the whole table has ended: Spark then leaves a success marker.
+
+    A table without one was stopped midway and has to be built again."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
 SCAN_PARTITIONS = "spark.ledgerwise.scanPartitions"
