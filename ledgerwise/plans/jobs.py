@@ -180,7 +180,7 @@ def save_edited_books(spark: SparkSession, store: str, log: DataFrame) -> DataFr
     rewriting only the books it changes and clearing books left empty."""
     saved = sinks.ledger_from_storage(_saved_books(spark, store))
     touched = edits.touched_books(saved, log, "txn_id")
-    merged = edits.apply_cash_changes(saved.join(touched, "ledger_id", "left_semi"), log)
+    merged = edits.apply_cash_changes(saved.join(touched, "ledger_id", "left_semi"), log).join(touched, "ledger_id", "left_semi")
     rows = sinks.ledger_storage_form(ordering.oldest_first(merged, "txn_date", "txn_id"))
     sinks.save_books(spark, rows, store, touched)
     return _saved_books(spark, store)
@@ -200,7 +200,7 @@ def rewrite_books(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def save_edited_portfolios(spark: SparkSession, store: str, log: DataFrame) -> DataFrame:
     saved = sinks.positions_from_storage(_saved_portfolios(spark, store))
     touched = edits.touched_books(saved, log, "position_id")
-    merged = edits.apply_holding_changes(saved.join(touched, "ledger_id", "left_semi"), log)
+    merged = edits.apply_holding_changes(saved.join(touched, "ledger_id", "left_semi"), log).join(touched, "ledger_id", "left_semi")
     rows = sinks.positions_storage_form(ordering.oldest_first(merged, "opening_date", "position_id"))
     sinks.save_books(spark, rows, store, touched)
     return _saved_portfolios(spark, store)
@@ -336,7 +336,7 @@ def merge_cash_log(spark: SparkSession, ledger_path: str, log: DataFrame) -> Dat
     changes and clearing books left empty; the log itself is not written."""
     stored = read_ledger(spark, ledger_path)
     touched = edits.touched_books(stored, log, "txn_id")
-    merged = edits.apply_cash_changes(stored.join(touched, "ledger_id", "left_semi"), log)
+    merged = edits.apply_cash_changes(stored.join(touched, "ledger_id", "left_semi"), log).join(touched, "ledger_id", "left_semi")
     sinks.save_books(spark, merged, ledger_path, touched)
     return read_ledger(spark, ledger_path)
 
@@ -351,7 +351,7 @@ def apply_cash_edits(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def merge_holding_log(spark: SparkSession, positions_path: str, log: DataFrame) -> DataFrame:
     stored = read_positions(spark, positions_path)
     touched = edits.touched_books(stored, log, "position_id")
-    merged = edits.apply_holding_changes(stored.join(touched, "ledger_id", "left_semi"), log)
+    merged = edits.apply_holding_changes(stored.join(touched, "ledger_id", "left_semi"), log).join(touched, "ledger_id", "left_semi")
     sinks.save_books(spark, merged, positions_path, touched)
     return read_positions(spark, positions_path)
 

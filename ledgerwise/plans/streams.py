@@ -13,9 +13,9 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerwise import schemas
+from ledgerwise.functions import month_bounds
 from ledgerwise.plans import jobs
 from ledgerwise.session import run_folder
 from ledgerwise.sources import tables
@@ -28,6 +28,12 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return (out_dir or run_folder(spark, name)).rstrip("/")
 
 
+def _appended(spark: SparkSession, stored: DataFrame, ids_path: str, key: str) -> DataFrame:
+    """The stored rows whose ids the stream recorded as its own."""
+    ids = tables.read_if_present(spark, ids_path, f"{key} bigint")
+    return stored.limit(0) if ids is None else stored.join(ids.distinct(), key, "left_semi")
+
+
 def stream_cash_entries(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None,
     files_per_batch: int | None = None,
@@ -40,10 +46,9 @@ def stream_cash_entries(
     entry_streams.stream_cash_entries(
         spark, source, tables.books(spark, data_dir), tables.book_categories(spark, data_dir),
         f"{out}/ledger", f"{out}/cash_entry_quarantine", f"{out}/checkpoints/cash_entries",
-        files_per_batch=files_per_batch,
+        files_per_batch=files_per_batch, appended_path=f"{out}/cash_entries_appended",
     )
-    ids = spark.read.schema(schemas.CASH_ENTRIES).parquet(source).select(F.col("entry_id").alias("txn_id"))
-    appended = jobs.read_ledger(spark, f"{out}/ledger").join(ids.distinct(), "txn_id", "left_semi")
+    appended = _appended(spark, jobs.read_ledger(spark, f"{out}/ledger"), f"{out}/cash_entries_appended", "txn_id")
     return appended.select(*schemas.LEDGER_COLUMNS)
 
 
@@ -59,10 +64,9 @@ def stream_holding_entries(
     entry_streams.stream_holding_entries(
         spark, source, tables.books(spark, data_dir), tables.book_categories(spark, data_dir),
         f"{out}/positions", f"{out}/holding_entry_quarantine", f"{out}/checkpoints/holding_entries",
-        files_per_batch=files_per_batch,
+        files_per_batch=files_per_batch, appended_path=f"{out}/holding_entries_appended",
     )
-    ids = spark.read.schema(schemas.HOLDING_ENTRIES).parquet(source).select(F.col("entry_id").alias("position_id"))
-    appended = jobs.read_positions(spark, f"{out}/positions").join(ids.distinct(), "position_id", "left_semi")
+    appended = _appended(spark, jobs.read_positions(spark, f"{out}/positions"), f"{out}/holding_entries_appended", "position_id")
     return appended.select(*schemas.POSITION_COLUMNS)
 
 
@@ -114,14 +118,17 @@ def stream_month_headline(
     source: str | None = None, files_per_batch: int | None = None,
 ) -> DataFrame:
     """Ingest the cash sheets (unless they are stored already), then keep the month's
-    headline current while the submissions stream in."""
+    headline current while the submissions stream in.
+
+    Every month has its own headline and progress, so a run in the next month starts afresh."""
     out = _out(spark, out_dir, "stream-month-headline")
+    month = month_bounds(as_of)[0].strftime("%Y-%m")
     ledger = jobs.stored_ledger(spark, data_dir, out)
     monthly.stream_month_headline(
         spark, source or tables.stream_source(data_dir, "cash_entries"), ledger, tables.books(spark, data_dir),
-        tables.book_categories(spark, data_dir), as_of, f"{out}/month_headline",
-        f"{out}/checkpoints/month_headline", files_per_batch=files_per_batch,
+        tables.book_categories(spark, data_dir), as_of, f"{out}/month_headline/{month}",
+        f"{out}/checkpoints/month_headline/{month}", files_per_batch=files_per_batch,
     )
-    return spark.read.schema(monthly.HEADLINE_SCHEMA).parquet(f"{out}/month_headline").select(
+    return spark.read.schema(monthly.HEADLINE_SCHEMA).parquet(f"{out}/month_headline/{month}").select(
         "ledger_id", "spent", "balance"
     )

@@ -116,3 +116,14 @@ def test_appends_are_kept_and_made_once(spark, scratch_dir):
     edited = {r.txn_id for r in tables.cash_edits(spark, path).collect()}
     after = {r.txn_id for r in jobs.apply_cash_edits(spark, path, scratch_dir).collect()}
     assert ids - edited <= after
+
+
+def test_a_log_applied_again_rewrites_no_book(spark, scratch_dir):
+    def files():
+        return {os.path.join(folder, f) for folder, _, names in os.walk(f"{scratch_dir}/ledger") for f in names if f.endswith(".parquet")}
+
+    path = data_dir("sf0.001")
+    first = rows_of(jobs.apply_cash_edits(spark, path, scratch_dir))
+    before = files()
+    assert rows_of(jobs.apply_cash_edits(spark, path, scratch_dir)) == first
+    assert {f for f in files() if "ledger_id=" in f} == {f for f in before if "ledger_id=" in f}

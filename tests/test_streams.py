@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerwise.plans import cash_reports, jobs_sql, streams, updates
+from ledgerwise.plans import cash_reports, jobs, jobs_sql, streams, updates
 from ledgerwise.sources import tables
 from tests.compare import assert_same, duck_rows, rows_of, with_params
 from tests.conftest import data_dir, duck_for
@@ -108,3 +108,21 @@ def test_month_headline_stream_adds_each_submission_once(spark, scratch_dir):
     sql = jobs_sql.STREAM_MONTH_HEADLINE
     expected = duck_rows(duck_for(data_dir("odd")), with_params(sql, as_of=as_of))
     assert_same(rows_of(result), expected)
+
+
+def test_headline_of_the_next_month_equals_a_fresh_run(spark, scratch_dir):
+    path, out = data_dir("sf0.001"), os.path.join(scratch_dir, "out")
+    for as_of in ("2025-06-30", "2025-07-01"):
+        result = streams.stream_month_headline(spark, path, as_of, out)
+        expected = duck_rows(duck_for(path), with_params(jobs_sql.STREAM_MONTH_HEADLINE, as_of=as_of))
+        assert_same(rows_of(result), expected)
+
+
+def test_entries_that_the_ledger_already_holds_are_not_returned(spark, scratch_dir):
+    path, out = data_dir("sf0.001"), os.path.join(scratch_dir, "out")
+    known = updates.apply_cash_entries(spark, path).orderBy("txn_id").limit(5)
+    jobs.stored_ledger(spark, path, out)
+    known.write.mode("append").partitionBy("ledger_id").parquet(f"{out}/ledger")
+    ids = {r.txn_id for r in known.collect()}
+    found = streams.stream_cash_entries(spark, path, out)
+    assert {r.txn_id for r in found.collect()} == {r.txn_id for r in updates.apply_cash_entries(spark, path).collect()} - ids
