@@ -96,8 +96,9 @@ def ingest_sheet_files(spark: SparkSession, sheets: str, books: DataFrame, out_d
         sinks.write_table(rejects, f"{out}/sheet_quarantine", partition_by=())
     finally:
         parsed.unpersist()
-    columns = [c.split()[0] for c in SHEET_LEDGER.replace("18,2", "18").split(", ")]
-    return spark.read.schema(SHEET_LEDGER).parquet(f"{out}/sheet_ledger").select(*columns)
+    return spark.read.schema(SHEET_LEDGER).parquet(f"{out}/sheet_ledger").select(
+        "ledger_id", "sheet_row", "txn_date", "amount", "category", "description", "is_recurrent", "is_included"
+    )
 
 
 def nightly_cash_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -51,7 +51,7 @@ def test_places_go_on_over_files_line_breaks_and_bad_rows(spark, scratch_dir):
         assert [(r.ledger_id, r.sheet_row, r.reason) for r in rejected] == [("007", 3, "bad_date")]
 
 
-def chosen_labels(con, spread=1):
+def chosen_labels(con):
     """A cash book's and a portfolio's label that no other book shares."""
     single = "SELECT min(label) FROM books WHERE kind = '{}' GROUP BY label HAVING count(*) = 1 ORDER BY 1 LIMIT 1"
     return [con.execute(single.format(kind)).fetchone()[0] for kind in ("cash", "positions")]
