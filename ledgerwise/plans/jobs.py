@@ -41,11 +41,11 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     The declared schema also types the book folders' names, so a book id that
     looks like a number stays text.
     """
-    return spark.read.schema(schemas.LEDGER).parquet(path).select(*schemas.LEDGER_COLUMNS)
+    return sinks.stored_rows(spark.read.schema(schemas.LEDGER).parquet(path)).select(*schemas.LEDGER_COLUMNS)
 
 
 def read_positions(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.POSITIONS).parquet(path).select(*schemas.POSITION_COLUMNS)
+    return sinks.stored_rows(spark.read.schema(schemas.POSITIONS).parquet(path)).select(*schemas.POSITION_COLUMNS)
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -59,7 +59,7 @@ def ingest_cash_sheets(spark: SparkSession, data_dir: str, out_dir: str | None =
     parsed = parsed_cash(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         sinks.write_table(ingest.clean_cash_rows(parsed), f"{out}/ledger")
-        sinks.write_table(ingest.cash_rejects(parsed), f"{out}/cash_quarantine", partition_by=())
+        sinks.write_table(ingest.cash_rejects(parsed), f"{out}/cash_quarantine", partition_by_book=False)
     finally:
         parsed.unpersist()
     return read_ledger(spark, f"{out}/ledger")
@@ -71,7 +71,7 @@ def ingest_holding_sheets(spark: SparkSession, data_dir: str, out_dir: str | Non
     parsed = parsed_holdings(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         sinks.write_table(ingest.clean_holding_rows(parsed), f"{out}/positions")
-        sinks.write_table(ingest.holding_rejects(parsed), f"{out}/holding_quarantine", partition_by=())
+        sinks.write_table(ingest.holding_rejects(parsed), f"{out}/holding_quarantine", partition_by_book=False)
     finally:
         parsed.unpersist()
     return read_positions(spark, f"{out}/positions")
@@ -93,10 +93,10 @@ def ingest_sheet_files(spark: SparkSession, sheets: str, books: DataFrame, out_d
     try:
         sinks.write_table(ingest.clean_cash_rows(parsed).withColumnRenamed("txn_id", "sheet_row"), f"{out}/sheet_ledger")
         rejects = ingest.cash_rejects(parsed).withColumnRenamed("txn_id", "sheet_row")
-        sinks.write_table(rejects, f"{out}/sheet_quarantine", partition_by=())
+        sinks.write_table(rejects, f"{out}/sheet_quarantine", partition_by_book=False)
     finally:
         parsed.unpersist()
-    return spark.read.schema(SHEET_LEDGER).parquet(f"{out}/sheet_ledger").select(
+    return sinks.stored_rows(spark.read.schema(SHEET_LEDGER).parquet(f"{out}/sheet_ledger")).select(
         "ledger_id", "sheet_row", "txn_date", "amount", "category", "description", "is_recurrent", "is_included"
     )
 
@@ -113,9 +113,9 @@ def nightly_cash_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
     categories = tables.book_categories(spark, data_dir)
     parsed = parsed_cash(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     clean = ingest.clean_cash_rows(parsed)
-    sinks.write_table(ingest.cash_rejects(parsed), f"{out}/cash_sheet_quarantine", partition_by=())
+    sinks.write_table(ingest.cash_rejects(parsed), f"{out}/cash_sheet_quarantine", partition_by_book=False)
     validated = entries.validate_cash_entries(tables.cash_entries(spark, data_dir), books, categories)
-    sinks.write_table(entries.cash_entry_rejects(validated), f"{out}/cash_entry_quarantine", partition_by=())
+    sinks.write_table(entries.cash_entry_rejects(validated), f"{out}/cash_entry_quarantine", partition_by_book=False)
     appended = entries.accepted_cash_rows(tables.cash_entries(spark, data_dir), books, categories, clean)
     final = edits.apply_cash_changes(clean.unionByName(appended), tables.cash_edits(spark, data_dir))
     sinks.write_table(final, f"{out}/ledger")
@@ -135,10 +135,10 @@ def nightly_portfolio_refresh(spark: SparkSession, data_dir: str, out_dir: str |
     categories = tables.book_categories(spark, data_dir)
     parsed = parsed_holdings(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     clean = ingest.clean_holding_rows(parsed)
-    sinks.write_table(ingest.holding_rejects(parsed), f"{out}/holding_sheet_quarantine", partition_by=())
+    sinks.write_table(ingest.holding_rejects(parsed), f"{out}/holding_sheet_quarantine", partition_by_book=False)
     validated = entries.validate_holding_entries(tables.holding_entries(spark, data_dir), books, categories)
     sinks.write_table(
-        entries.holding_entry_rejects(validated), f"{out}/holding_entry_quarantine", partition_by=()
+        entries.holding_entry_rejects(validated), f"{out}/holding_entry_quarantine", partition_by_book=False
     )
     appended = entries.accepted_position_rows(tables.holding_entries(spark, data_dir), books, categories, clean)
     final = edits.apply_holding_changes(clean.unionByName(appended), tables.holding_edits(spark, data_dir))
@@ -153,14 +153,14 @@ def nightly_portfolio_refresh(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def _saved_books(spark: SparkSession, path: str) -> DataFrame:
-    saved = spark.read.schema(sinks.SAVED_BOOKS).parquet(path)
+    saved = sinks.stored_rows(spark.read.schema(sinks.SAVED_BOOKS).parquet(path))
     return saved.select(
         "ledger_id", "row_order", "txn_id", "date", "amount", "category", "description", "recurrent", "include"
     )
 
 
 def _saved_portfolios(spark: SparkSession, path: str) -> DataFrame:
-    saved = spark.read.schema(sinks.SAVED_PORTFOLIOS).parquet(path)
+    saved = sinks.stored_rows(spark.read.schema(sinks.SAVED_PORTFOLIOS).parquet(path))
     return saved.select(
         "ledger_id",
         "row_order",
@@ -230,30 +230,40 @@ def touched_months(ledger: DataFrame, log: DataFrame) -> DataFrame:
     return old.unionByName(new).where(F.col("month").isNotNull()).distinct()
 
 
-def refresh_monthly_totals(spark: SparkSession, ledger: DataFrame, log: DataFrame, totals_path: str) -> DataFrame:
-    """Bring stored monthly totals up to date with an edit log, recomputing
-    only the book-months it touches; other books' files are left alone and a
-    month whose rows all went away disappears."""
-    touched = touched_months(ledger, log)
-    books = touched.select("ledger_id").distinct()
-    merged = edits.apply_cash_changes(ledger.join(books, "ledger_id", "left_semi"), log)
-    fresh = cashflow.monthly_balance(cashflow.flag_filter(merged)).join(
-        touched, ["ledger_id", "month"], "left_semi"
-    )
-    stored = spark.read.schema(TOTALS).parquet(totals_path).select("ledger_id", "month", "net")
-    unchanged = stored.join(books, "ledger_id", "left_semi").join(touched, ["ledger_id", "month"], "left_anti")
+def read_totals(spark: SparkSession, path: str) -> DataFrame:
+    return sinks.stored_rows(spark.read.schema(TOTALS).parquet(path)).select("ledger_id", "month", "net")
+
+
+def refresh_monthly_totals(spark: SparkSession, ledger_path: str, log: DataFrame, totals_path: str) -> DataFrame:
+    """Merge an edit log into a stored ledger and bring its stored monthly totals up to date,
+    recomputing only the book-months that the log touches.
+
+    Other books' files are left alone, and a month whose rows all went away disappears. The
+    totals are saved before the ledger: after a stop in between, a rerun finds the same old rows,
+    hence the same months. So logs may follow one another.
+    """
+    ledger = read_ledger(spark, ledger_path)
+    # Stored, since both tables below are replaced by what these are computed from.
+    books = reliable(edits.touched_books(ledger, log, "txn_id"))
+    merged = reliable(
+        edits.apply_cash_changes(ledger.join(books, "ledger_id", "left_semi"), log).join(books, "ledger_id", "left_semi"))
+    touched = touched_months(ledger, log).join(books, "ledger_id", "left_semi")
+    fresh = cashflow.monthly_balance(cashflow.flag_filter(merged)).join(touched, ["ledger_id", "month"], "left_semi")
+    stored = read_totals(spark, totals_path).join(books, "ledger_id", "left_semi")
+    unchanged = stored.join(touched, ["ledger_id", "month"], "left_anti")
     sinks.save_books(spark, unchanged.unionByName(fresh), totals_path, books)
-    return spark.read.schema(TOTALS).parquet(totals_path).select("ledger_id", "month", "net")
+    sinks.save_books(spark, merged, ledger_path, books)
+    return read_totals(spark, totals_path)
 
 
 def incremental_monthly_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the monthly totals of the clean ledger, then refresh them for the
-    cash edit log by recomputing only the touched book-months."""
+    """Store the clean ledger and its monthly totals, then merge the cash edit log into both,
+    recomputing only the touched book-months."""
     out = _out(spark, out_dir, "monthly-totals")
     totals_path = f"{out}/monthly_totals"
     ledger = ingest_cash_sheets(spark, data_dir, out)
     sinks.write_table(cashflow.monthly_balance(cashflow.flag_filter(ledger)), totals_path)
-    return refresh_monthly_totals(spark, ledger, tables.cash_edits(spark, data_dir), totals_path)
+    return refresh_monthly_totals(spark, f"{out}/ledger", tables.cash_edits(spark, data_dir), totals_path)
 
 
 def export_masked_ledger(spark: SparkSession, ledger: DataFrame, salt: str, out_path: str, source_path: str | None = None) -> DataFrame:
@@ -261,7 +271,7 @@ def export_masked_ledger(spark: SparkSession, ledger: DataFrame, salt: str, out_
     if source_path is not None and out_path.rstrip("/") == source_path.rstrip("/"):
         raise ValueError("the masked copy must not be written over the source ledger")
     sinks.write_table(masking.mask_ledger(ledger, salt), out_path)
-    return spark.read.schema(MASKED).parquet(out_path).select(
+    return sinks.stored_rows(spark.read.schema(MASKED).parquet(out_path)).select(
         "ledger_id", "txn_id", "txn_date", "amount", "category", "is_recurrent", "is_included"
     )
 
@@ -375,7 +385,7 @@ def cash_dashboard(
     """Write the cash headline table and the monthly net series; return the headline."""
     out = _out(spark, out_dir, "cash-dashboard")
     headline = cash_reports.cash_dashboard(spark, data_dir, as_of, recurrent, include)
-    sinks.write_table(headline, f"{out}/cash_headline", partition_by=())
+    sinks.write_table(headline, f"{out}/cash_headline", partition_by_book=False)
     kept = cash_reports.kept_rows(spark, data_dir, recurrent, include)
     sinks.write_table(cashflow.monthly_net_series(kept), f"{out}/monthly_net_series")
     return spark.read.parquet(f"{out}/cash_headline")
@@ -385,7 +395,7 @@ def investment_dashboard(spark: SparkSession, data_dir: str, as_of=None, out_dir
     """Write the investment headline, position metrics and shares; return the headline."""
     out = _out(spark, out_dir, "investment-dashboard")
     sinks.write_table(portfolio_reports.investment_dashboard(spark, data_dir, as_of), f"{out}/investment_headline",
-                      partition_by=())
+                      partition_by_book=False)
     sinks.write_table(portfolio_reports.position_metrics(spark, data_dir), f"{out}/position_metrics")
     sinks.write_table(portfolio_reports.portfolio_shares(spark, data_dir), f"{out}/portfolio_shares")
     return spark.read.parquet(f"{out}/investment_headline")
@@ -413,12 +423,12 @@ def chosen_books_report(
     if own["cash"]:
         ledger = stored_ledger(spark, data_dir, out).where(F.col("ledger_id").isin(own["cash"]))
         kept = cashflow.flag_filter(ledger, recurrent, include)
-        sinks.write_table(cash_reports.cash_headline(kept, chosen, as_of), f"{out}/chosen_cash_headline", partition_by=())
+        sinks.write_table(cash_reports.cash_headline(kept, chosen, as_of), f"{out}/chosen_cash_headline", partition_by_book=False)
         histories.append(cashflow.monthly_spending(kept))
     if own["positions"]:
         positions = stored_positions(spark, data_dir, out).where(F.col("ledger_id").isin(own["positions"]))
         headline = portfolio_reports.investment_headline(positions, chosen, as_of)
-        sinks.write_table(headline, f"{out}/chosen_investment_headline", partition_by=())
+        sinks.write_table(headline, f"{out}/chosen_investment_headline", partition_by_book=False)
         histories.append(portfolio.monthly_flows(positions))
     history = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), histories)
     missing = {c: F.lit(None) for c in ("spent", "balance", "invested", "received") if c not in history.columns}

@@ -18,7 +18,7 @@ from ledgerwise import schemas
 from ledgerwise.functions import month_bounds
 from ledgerwise.plans import jobs
 from ledgerwise.session import run_folder
-from ledgerwise.sources import tables
+from ledgerwise.sources import sinks, tables
 from ledgerwise.streaming import edits as edit_streams
 from ledgerwise.streaming import entries as entry_streams
 from ledgerwise.streaming import monthly
@@ -108,7 +108,7 @@ def stream_monthly_balance(
         spark, source or tables.stream_source(data_dir, "cash_rows"), tables.books(spark, data_dir),
         f"{out}/monthly_balance", f"{out}/checkpoints/monthly_balance", files_per_batch=files_per_batch,
     )
-    return spark.read.schema(monthly.TOTALS_SCHEMA).parquet(f"{out}/monthly_balance").select(
+    return sinks.stored_rows(spark.read.schema(monthly.TOTALS_SCHEMA).parquet(f"{out}/monthly_balance")).select(
         "ledger_id", "month", "net"
     )
 
@@ -129,6 +129,6 @@ def stream_month_headline(
         tables.book_categories(spark, data_dir), as_of, f"{out}/month_headline/{month}",
         f"{out}/checkpoints/month_headline/{month}", files_per_batch=files_per_batch,
     )
-    return spark.read.schema(monthly.HEADLINE_SCHEMA).parquet(f"{out}/month_headline/{month}").select(
+    return sinks.stored_rows(spark.read.schema(monthly.HEADLINE_SCHEMA).parquet(f"{out}/month_headline/{month}")).select(
         "ledger_id", "spent", "balance"
     )

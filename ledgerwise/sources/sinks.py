@@ -5,8 +5,9 @@ set of books uses Spark's dynamic partition overwrite: the new files are
 staged, and a book's old files are replaced only when the whole job has
 committed, so a failed or stopped write leaves the previous books readable
 and a rerun simply writes them again. Books of other ledgers are never
-touched. A book left with no rows is overwritten with an empty file, which
-reads back as no rows.
+touched. A book left with no rows keeps one row that holds only its
+``ledger_id``, written by the same job; ``stored_rows`` leaves such rows out,
+so tables are read through it.
 """
 
 from __future__ import annotations
@@ -14,9 +15,10 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgerwise.functions import date_from_text, flag_int
+from ledgerwise.session import reliable
+from ledgerwise.sources.tables import is_complete
 
 # Storage form of saved books and portfolios, as written by the two
 # ``*_storage_form`` functions below.
@@ -30,17 +32,6 @@ SAVED_PORTFOLIOS = (
     "amount_closing decimal(18,2), comments string"
 )
 
-# Characters Spark escapes in partition folder names, as %XX.
-_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
-
-
-def partition_folder(path: str, ledger_id: str) -> str:
-    """The folder Spark uses for one book under a table partitioned by book."""
-    name = "".join(
-        f"%{ord(ch):02X}" if ch in _ESCAPED or ord(ch) < 0x20 else ch for ch in ledger_id
-    )
-    return f"{path.rstrip('/')}/ledger_id={name}"
-
 
 def by_book(df: DataFrame) -> DataFrame:
     """Cluster rows by book before a book-partitioned write.
@@ -53,12 +44,19 @@ def by_book(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", "ledger_id")
 
 
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("ledger_id",)) -> None:
-    """Replace a whole table (a full rebuild; a rerun gives the same files' rows)."""
-    if partition_by:
-        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+def write_table(df: DataFrame, path: str, partition_by_book: bool = True) -> None:
+    """Replace a whole table (a full rebuild; a rerun gives the same files' rows).
+
+    Where a complete table is stored already, it stays readable if the rebuild fails: books are
+    replaced when all new files are there, and a table without books is computed before it is replaced.
+    """
+    spark, complete = df.sparkSession, is_complete(df.sparkSession, path)
+    if not partition_by_book:
+        (reliable(df) if complete else df).write.mode("overwrite").parquet(path)
+    elif complete:
+        save_books(spark, df, path, spark.read.schema("ledger_id string").parquet(path))
     else:
-        df.write.mode("overwrite").parquet(path)
+        by_book(df).write.mode("overwrite").partitionBy("ledger_id").parquet(path)
 
 
 def append_table(df: DataFrame, path: str) -> None:
@@ -71,21 +69,13 @@ def save_books(spark: SparkSession, rows: DataFrame, path: str, books_written: D
     ``rows`` holds every row of those books after the change. Books listed
     but without rows are cleared. Other books' files stay as they are.
     """
-    schema_without_book = StructType([f for f in rows.schema.fields if f.name != "ledger_id"])
     # The rows are computed once for both uses below; a lost block is
-    # recomputed from the same inputs.
+    # recomputed from the same inputs, which stay in place until the commit.
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    # Decided before writing: ``rows`` may read the very table being replaced.
-    emptied = [
-        r[0]
-        for r in books_written.select("ledger_id")
-        .distinct()
-        .join(rows.select("ledger_id").distinct(), "ledger_id", "left_anti")
-        .collect()
-    ]
+    emptied = books_written.select("ledger_id").distinct().join(rows.select("ledger_id").distinct(), "ledger_id", "left_anti")
     try:
         (
-            by_book(rows)
+            by_book(rows.unionByName(emptied, allowMissingColumns=True))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("ledger_id")
@@ -93,10 +83,13 @@ def save_books(spark: SparkSession, rows: DataFrame, path: str, books_written: D
         )
     finally:
         rows.unpersist()
-    for ledger_id in emptied:
-        spark.createDataFrame([], schema_without_book).write.mode("overwrite").parquet(
-            partition_folder(path, ledger_id)
-        )
+
+
+def stored_rows(table: DataFrame) -> DataFrame:
+    """A stored table without the marks of cleared books, the only rows whose first column
+    besides ``ledger_id`` is null."""
+    first = next(c for c in table.columns if c != "ledger_id")
+    return table.where(F.col(first).isNotNull())
 
 
 def ledger_storage_form(ledger: DataFrame, row_order: str = "row_order") -> DataFrame:

@@ -56,11 +56,12 @@ def apply_batch(
     """Apply one batch of changes to the table and the winners' state."""
     columns = tuple(f.name for f in table_schema.fields)
     state = read_if_present(spark, state_path, batch.schema)
+    state = None if state is None else sinks.stored_rows(state)
     newer = newer_changes(batch, state, key).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if newer.isEmpty():
             return
-        table = spark.read.schema(table_schema).parquet(table_path).select(*columns)
+        table = sinks.stored_rows(spark.read.schema(table_schema).parquet(table_path)).select(*columns)
         keys = newer.select(key)
         held = table.join(keys, key, "left_semi").select("ledger_id")
         named = newer.select("ledger_id")

@@ -19,7 +19,7 @@ from ledgerwise.functions import expense_part, in_month, month_start
 from ledgerwise.operators import cashflow, entries, ingest
 from ledgerwise.operators.ingest import books_of_kind
 from ledgerwise.sources import sinks
-from ledgerwise.sources.tables import read_if_present
+from ledgerwise.sources.tables import is_complete
 from ledgerwise.streaming.runner import file_stream, run_to_end
 
 
@@ -30,7 +30,7 @@ HEADLINE_SCHEMA = "ledger_id string, spent decimal(28,2), balance decimal(28,2)"
 def _upsert_by_book(spark: SparkSession, updated: DataFrame, path: str, keys: list[str], schema: str) -> None:
     """Replace the stored rows of the updated groups, rewriting only their books."""
     books = updated.select("ledger_id").distinct()
-    stored = spark.read.schema(schema).parquet(path)
+    stored = sinks.stored_rows(spark.read.schema(schema).parquet(path))
     columns = stored.columns
     unchanged = stored.join(books, "ledger_id", "left_semi").join(updated.select(*keys), keys, "left_anti")
     sinks.save_books(spark, unchanged.unionByName(updated.select(*columns)), path, books)
@@ -52,7 +52,7 @@ def stream_monthly_balance(
     sums = kept.groupBy("ledger_id", month_start("txn_date").alias("month")).agg(
         F.sum("amount").alias("_sum")
     )
-    if read_if_present(spark, totals_path, TOTALS_SCHEMA) is None:
+    if not is_complete(spark, totals_path):
         sinks.write_table(spark.createDataFrame([], TOTALS_SCHEMA), totals_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -91,7 +91,7 @@ def stream_month_headline(
     accepted, kept submissions are added to it for the books they change.
     """
     base = cashflow.month_headline(cashflow.flag_filter(ledger), books, as_of)
-    if read_if_present(spark, headline_path, HEADLINE_SCHEMA) is None:
+    if not is_complete(spark, headline_path):
         sinks.write_table(base, headline_path)
     stored_ids = ledger.select("txn_id").withColumn("_stored", F.lit(True))
     stream = file_stream(spark, entries_path, schemas.CASH_ENTRIES, files_per_batch).dropDuplicates(["entry_id"])
@@ -110,11 +110,11 @@ def stream_month_headline(
         F.sum(expense_part("amount")).alias("_neg"), F.sum("amount").alias("_net")
     )
     base_path = headline_path.rstrip("/") + "_start"
-    if read_if_present(spark, base_path, HEADLINE_SCHEMA) is None:
+    if not is_complete(spark, base_path):
         sinks.write_table(base, base_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        start = spark.read.schema(HEADLINE_SCHEMA).parquet(base_path)
+        start = sinks.stored_rows(spark.read.schema(HEADLINE_SCHEMA).parquet(base_path))
         updated = batch.join(start, "ledger_id").select(
             "ledger_id",
             (F.col("spent") - F.coalesce(F.col("_neg"), F.lit(0))).cast("decimal(28,2)").alias("spent"),

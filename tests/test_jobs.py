@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwise import schemas
+from ledgerwise.operators import cashflow
 from ledgerwise.plans import insights, jobs, jobs_sql
-from ledgerwise.sources import tables
+from ledgerwise.sources import sinks, tables
 from tests.compare import assert_same, duck_rows, rows_of
 from tests.conftest import data_dir, duck_for
 
@@ -52,7 +53,6 @@ def test_saving_edits_touches_only_changed_books_and_clears_emptied_ones(spark,
     store = os.path.join(scratch_dir, "books")
     ledger = insights.clean_ledger(spark, path)
     from ledgerwise.operators import ordering
-    from ledgerwise.sources import sinks
 
     sinks.write_table(sinks.ledger_storage_form(ordering.oldest_first(ledger, "txn_date", "txn_id")), store)
     before = _book_files(store)
@@ -127,3 +127,34 @@ def test_a_log_applied_again_rewrites_no_book(spark, scratch_dir):
     before = files()
     assert rows_of(jobs.apply_cash_edits(spark, path, scratch_dir)) == first
     assert {f for f in files() if "ledger_id=" in f} == {f for f in before if "ledger_id=" in f}
+
+
+@pytest.mark.parametrize("by_book", [True, False])
+def test_a_failed_rebuild_leaves_the_old_table(spark, scratch_dir, by_book):
+    def stored():
+        return rows_of(sinks.stored_rows(spark.read.schema(kind).parquet(path)).select("ledger_id", "txn_id"))
+
+    kind, path = "ledger_id string, txn_id long", f"{scratch_dir}/table"
+    first = spark.createDataFrame([("01", 1), ("01", 2), ("b", 3)], kind)
+    sinks.write_table(first, path, by_book)
+    broken = first.withColumn("txn_id", F.when(F.col("txn_id") < 3, F.col("txn_id")).otherwise(F.raise_error(F.lit("stopped")).cast("long")))
+    with pytest.raises(Exception, match="stopped"):
+        sinks.write_table(broken, path, by_book)
+    assert stored() == rows_of(first)
+    second = spark.createDataFrame([("b", 4), ("c", 5)], kind)
+    sinks.write_table(second, path, by_book)
+    assert stored() == rows_of(second)
+    assert tables.is_complete(spark, path)
+
+
+def test_logs_that_follow_one_another_give_the_totals_of_one(spark, scratch_dir):
+    path, totals = data_dir("sf0.001"), f"{scratch_dir}/monthly_totals"
+    whole = rows_of(jobs.incremental_monthly_totals(spark, path, scratch_dir))
+    merged = rows_of(jobs.read_ledger(spark, f"{scratch_dir}/ledger"))
+    ledger, log = jobs.ingest_cash_sheets(spark, path, scratch_dir), tables.cash_edits(spark, path)
+    sinks.write_table(cashflow.monthly_balance(cashflow.flag_filter(ledger)), totals)
+    middle = log.selectExpr("percentile(seq, 0.5)").first()[0]
+    for part in (log.where(F.col("seq") <= middle), log.where(F.col("seq") > middle)):
+        found = jobs.refresh_monthly_totals(spark, f"{scratch_dir}/ledger", part, totals)
+    assert rows_of(found) == whole
+    assert rows_of(jobs.read_ledger(spark, f"{scratch_dir}/ledger")) == merged
