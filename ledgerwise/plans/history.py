@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwise.functions import format_fixed
-from ledgerwise.operators import cashflow, entries, history
+from ledgerwise.operators import cashflow, entries, forecast, history
 from ledgerwise.plans.cash_reports import kept_rows
 from ledgerwise.plans.inputs import clean_ledger, clean_positions
 from ledgerwise.sources import tables
@@ -34,6 +34,11 @@ def budget_overrun_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.budget_overruns(cashflow.expense_category_month_totals(kept_rows(spark, data_dir)))
 
 
+def forecast_category_spending(spark: SparkSession, data_dir: str, cut: dt.date | str) -> DataFrame:
+    """Each book's monthly spending per category for the six months from ``cut`` on, next to what was spent."""
+    return forecast.forecast_spending(cashflow.expense_category_month_totals(kept_rows(spark, data_dir)), cut)
+
+
 def top_payees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten payees on which each cash book spent most, whatever the spelling of their names."""
     return history.top_payees(kept_rows(spark, data_dir), tables.books(spark, data_dir))
