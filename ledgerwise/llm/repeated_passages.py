@@ -11,9 +11,14 @@ and returned as word ranges. Two windows count as equal when their smallest
 shingle and their own hash agree, 96 bits in all. Texts are shuffled once, to
 cut the ranges out.
 
+A passage that very many documents share would fill one task. So the most
+frequent smallest shingles are counted first. Their windows travel one by one,
+to the task of their own hash, and those among them that are themselves
+very frequent are known to be repeated and need no comparison.
+
 Null texts have no words. Texts shorter than a window lose nothing. Repeated
-rows are copies of each other. Rows without ``doc_id`` are neither compared nor
-changed.
+rows are copies of each other. Texts that share a ``doc_id``, or have none, are
+treated like any others.
 """
 
 from __future__ import annotations
@@ -21,10 +26,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwise.llm.text import documents, find_words, mix, slices, windows
@@ -32,8 +38,13 @@ from ledgerwise.llm.text import documents, find_words, mix, slices, windows
 WIDTH = 35
 SHINGLE = 5
 
-_RUNS = "least long, doc_id long, start int, hashes binary"
-_RANGES = "doc_id long, start int, end int"
+# Shingles and windows found in more than ``FREQUENT`` places are treated apart, the ``MOST`` most
+# frequent of them. Any other one has less than a share of 1 / ``MOST`` of all places.
+FREQUENT = 1000
+MOST = 100_000
+
+_RUNS = "key long, doc_id long, digest long, start int, known boolean, hashes binary"
+_RANGES = "doc_id long, digest long, start int, end int"
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -46,28 +57,74 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def _runs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Runs of windows with the same smallest shingle, with the hash of every window."""
+class _Windows(NamedTuple):
+    """All windows of some texts: the row of each one's text, its first word, its hash and its smallest shingle."""
+
+    row: np.ndarray
+    start: np.ndarray
+    own: np.ndarray
+    least: np.ndarray
+
+
+def _all_windows(texts: pa.Array, width: int) -> _Windows:
+    words = find_words(texts)
+    hashes = words.hashes()
+    own, n = windows(hashes, words.counts, width)
+    start = np.arange(len(own)) - np.repeat(np.cumsum(n) - n, n)
+    if not len(own):
+        return _Windows(start, start, own, own)
+    shingles, _ = windows(hashes, np.array([len(hashes)]), SHINGLE)
+    place = np.repeat(np.cumsum(words.counts) - words.counts, n) + start
+    return _Windows(np.repeat(np.arange(len(n)), n), start, own, _smallest(shingles, width - SHINGLE + 1)[place])
+
+
+def _places(batches: Iterator[pa.RecordBatch], width: int, among: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """How many runs each smallest shingle has; with ``among``, how often each window of those shingles occurs."""
+    for batch in batches:
+        for part in slices(batch):
+            found = _all_windows(part.column("text"), width)
+            if among is None:
+                keys = found.least[(found.start == 0) | np.r_[True, found.least[1:] != found.least[:-1]]] if len(found.own) else found.own
+            else:
+                keys = found.own[np.isin(found.least, among)]
+            keys, n = np.unique(keys, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))], ["key", "n"])
+
+
+def _frequent(texts: DataFrame, width: int, among: np.ndarray | None = None) -> np.ndarray:
+    """The most frequent smallest shingles, or windows of the shingles ``among``; at most ``MOST``."""
+    if among is not None and not len(among):
+        return among
+    counts = texts.mapInArrow(partial(_places, width=width, among=among), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    top = counts.where(F.col("n") > FREQUENT).orderBy(F.desc("n"), "key").limit(MOST)
+    return np.array([r.key for r in top.collect()], np.int64).view(np.uint64)
+
+
+def _runs(batches: Iterator[pa.RecordBatch], width: int, shingles: np.ndarray, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Runs of windows with the same smallest shingle, with 32 bits for every window."""
     for batch in batches:
         for part in slices(batch):
-            words = find_words(part.column(1))
-            hashes = words.hashes()
-            own, n = windows(hashes, words.counts, width)
+            row, start, own, least = _all_windows(part.column("text"), width)
             if not len(own):
                 continue
-            start = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            shingles, _ = windows(hashes, np.array([len(hashes)]), SHINGLE)
-            place = np.repeat(np.cumsum(words.counts) - words.counts, n) + start
-            least = _smallest(shingles, width - SHINGLE + 1)[place]
-            first = np.flatnonzero((start == 0) | np.r_[True, least[1:] != least[:-1]])
+            key, bits = least, own
+            known = np.zeros(len(own), bool)
+            apart = np.isin(least, shingles)
+            if apart.any():
+                known = apart & np.isin(own, common)
+                # Known windows may go anywhere, so those of one text stay together.
+                key = np.where(known, mix(row.astype(np.uint64) + own[0]), np.where(apart, own, least))
+                bits = np.where(apart, least, own)
+            first = np.flatnonzero((start == 0) | np.r_[True, (key[1:] != key[:-1]) | (known[1:] != known[:-1])])
             ends = np.r_[first, len(own)].astype(np.int32) * 4
             packed = pa.Array.from_buffers(
-                pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer((own >> np.uint64(32)).astype(np.uint32))]
+                pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer((bits >> np.uint64(32)).astype(np.uint32))]
             )
-            owner = np.repeat(np.arange(len(n)), n)[first]
+            owner = pa.array(row[first])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(least[first].view(np.int64)), part.column(0).take(pa.array(owner)), pa.array(start[first].astype(np.int32)), packed],
-                ["least", "doc_id", "start", "hashes"],
+                [pa.array(key[first].view(np.int64)), part.column("doc_id").take(owner), part.column("digest").take(owner),
+                 pa.array(start[first].astype(np.int32)), pa.array(known[first]), packed],
+                ["key", "doc_id", "digest", "start", "known", "hashes"],
             )
 
 
@@ -78,7 +135,8 @@ def _repeated(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
         return
     sizes = np.concatenate([pa.compute.binary_length(b.column("hashes")).to_numpy() for b in runs]) // 4
     own = np.concatenate([np.frombuffer(b"".join(b.column("hashes").to_pylist()), np.uint32) for b in runs]).astype(np.uint64)
-    columns = [np.concatenate([b.column(c).to_numpy() for b in runs]) for c in ("least", "doc_id", "start")]
+    columns = [np.concatenate([b.column(c).to_numpy() for b in runs]) for c in ("key", "doc_id", "digest", "start")]
+    known = np.concatenate([b.column("known").to_numpy(zero_copy_only=False) for b in runs])
     del runs
     own = mix(own + mix(np.repeat(columns[0].view(np.uint64), sizes)))
     order = np.argsort(own)
@@ -87,21 +145,28 @@ def _repeated(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
     twice[order[1:]] = same
     twice[order[:-1]] |= same
     run = np.repeat(np.arange(len(sizes)), sizes)
+    twice |= known[run]
     opens = np.flatnonzero(twice & np.r_[True, ~twice[:-1] | (run[1:] != run[:-1])])
     closes = np.flatnonzero(twice & np.r_[~twice[1:] | (run[1:] != run[:-1]), True])
     at = run[opens]
-    first = columns[2][at] + opens - (np.cumsum(sizes) - sizes)[at]
+    first = columns[3][at] + opens - (np.cumsum(sizes) - sizes)[at]
     yield pa.RecordBatch.from_arrays(
-        [pa.array(columns[1][at]), pa.array(first.astype(np.int32)), pa.array((first + closes - opens + width).astype(np.int32))],
-        ["doc_id", "start", "end"],
+        [pa.array(columns[1][at]), pa.array(columns[2][at]), pa.array(first.astype(np.int32)), pa.array((first + closes - opens + width).astype(np.int32))],
+        ["doc_id", "digest", "start", "end"],
     )
 
 
+def _identity() -> list[Column]:
+    """Tell texts apart, those that share an id too; equal texts lose the same words."""
+    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc_id"), F.xxhash64("text").alias("digest")]
+
+
 def repeated_ranges(docs: DataFrame, width: int = WIDTH) -> DataFrame:
-    """``doc_id``, ``start`` and ``end``: word ranges, which may overlap, that repeated windows cover."""
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    runs = texts.mapInArrow(partial(_runs, width=width), _RUNS)
-    return runs.repartition("least").mapInArrow(partial(_repeated, width=width), _RANGES)
+    """``doc_id``, ``digest``, ``start`` and ``end``: word ranges, which may overlap, that repeated windows cover."""
+    texts = docs.select(*_identity(), "text")
+    shingles = _frequent(texts, width)
+    split = partial(_runs, width=width, shingles=shingles, common=_frequent(texts, width, shingles))
+    return texts.mapInArrow(split, _RUNS).repartition("key").mapInArrow(partial(_repeated, width=width), _RANGES)
 
 
 def _cut(texts: pa.Array, lost: pa.Array) -> pa.Array:
@@ -121,10 +186,10 @@ def _cut(texts: pa.Array, lost: pa.Array) -> pa.Array:
 def remove_repeated(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """Each row as the struct ``doc``, with ``kept_text`` (its other words joined by single
     spaces), ``n_words`` before the removal, and ``n_removed``."""
-    lost = repeated_ranges(docs, width).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("lost"))
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("doc_id"))
+    lost = repeated_ranges(docs, width).groupBy("doc_id", "digest").agg(F.collect_set(F.struct("start", "end")).alias("lost"))
+    rows = docs.select(F.struct("*").alias("doc"), *_identity())
     cut = F.arrow_udf(_cut, "kept_text string, n_words long, n_removed long")
-    return rows.join(lost, "doc_id", "left").withColumn("cut", cut("doc.text", "lost")).select("doc", "cut.*")
+    return rows.join(lost, ["doc_id", "digest"], "left").withColumn("cut", cut("doc.text", "lost")).select("doc", "cut.*")
 
 
 def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

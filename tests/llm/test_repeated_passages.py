@@ -27,3 +27,25 @@ def test_words_match_plain_python(spark):
     found = repeated_passages.remove_repeated(docs).select("doc.doc_id", "kept_text", "n_words", "n_removed").collect()
     assert {r[0]: tuple(r[1:]) for r in found} == brute(list(enumerate(texts, 1)), 35)
     assert repeated_passages.remove_repeated(docs.limit(0)).count() == 0
+
+
+def test_texts_may_share_an_id_or_have_none(spark):
+    shared = prose(1, 40)
+    texts = [shared + " end", prose(2, 50), "start " + shared, prose(3, 300), None, prose(4, 10), prose(3, 300)]
+    docs = spark.createDataFrame(list(zip([7, 7, 7, None, None, None, 8], texts, strict=True)), "doc_id long, text string")
+    expected = brute(list(enumerate(texts)), 35)
+    found = repeated_passages.remove_repeated(docs).select("kept_text", "n_words", "n_removed").collect()
+    assert sorted(map(tuple, found)) == sorted(expected.values())
+
+
+def test_frequent_passages_give_the_same_words(spark, monkeypatch):
+    shared = prose(1, 60)
+    texts = [f"{prose(100 + i, 20)} {shared} {prose(200 + i % 9, 45)}" for i in range(40)] + [prose(7, 90)] * 12 + [prose(8, 80)]
+    monkeypatch.setattr(repeated_passages, "FREQUENT", 10)
+    docs = frame(spark, texts)
+    names = docs.selectExpr("doc_id", "0L AS digest", "text")
+    shingles = repeated_passages._frequent(names, 35)
+    common = repeated_passages._frequent(names, 35, shingles)
+    assert len(shingles) and len(common)
+    found = repeated_passages.remove_repeated(docs.repartition(5)).select("doc.doc_id", "kept_text", "n_words", "n_removed").collect()
+    assert {r[0]: tuple(r[1:]) for r in found} == brute(list(enumerate(texts, 1)), 35)
