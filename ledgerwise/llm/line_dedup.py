@@ -5,7 +5,8 @@ An index of long lines keeps three tables:
 - ``references``: every (line, document) pair,
 - ``counts``: for each line, how many documents hold it and the last of them,
 - ``filters``: per shard of lines, a cuckoo filter of the lines found in at
-  least ``min_documents`` documents.
+  least ``min_documents`` documents. There are as many shards as the number of
+  lines asks for; when it outgrows them, they are doubled and filled anew.
 
 ``insert`` and ``delete`` add and remove documents and move lines into or out
 of the filters as their counts cross the limit, so a deletion leaves the index
@@ -38,6 +39,9 @@ MIN_CHARS = 40
 MIN_DOCUMENTS = 5
 SHARDS = 64
 SALTS = 4
+# Lines that a shard may hold, and (line, document) pairs of one line that a task may have to read.
+SHARD_LINES = 1 << 20
+TASK_PAIRS = 1 << 20
 
 KEY = ["k1", "k2"]
 _REFERENCES = "k1 long, k2 long, doc_id long"
@@ -48,6 +52,7 @@ class LineIndex(NamedTuple):
     references: DataFrame
     counts: DataFrame
     filters: DataFrame
+    shards: int = SHARDS
 
 
 def _digest(line: bytes, min_chars: int) -> bytes | None:
@@ -115,6 +120,8 @@ def _edit_filter(table: pa.Table) -> pa.Table:
 
 def _refresh_filters(old: LineIndex, counts: DataFrame, min_documents: int, shards: int) -> DataFrame:
     """The filters after the counts changed: a shard that outgrew its filter gets a new one."""
+    if shards != old.shards:
+        old = old._replace(counts=old.counts.limit(0), filters=old.filters.limit(0))
     common = F.col("n_documents") >= min_documents
     now = counts.where(common).select(*KEY, _shard(shards))
     before = old.counts.where(common).select(*KEY, _shard(shards))
@@ -135,25 +142,29 @@ def _refresh_filters(old: LineIndex, counts: DataFrame, min_documents: int, shar
 
 
 def insert(
-    index: LineIndex, docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS, shards: int = SHARDS
+    index: LineIndex, docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS,
+    shard_lines: int = SHARD_LINES,
 ) -> LineIndex:
     """The index with more documents; pairs that it already has change nothing."""
     fresh = line_keys(docs, min_chars).distinct().join(index.references, [*KEY, "doc_id"], "left_anti")
     fresh = reliable(fresh)
     merged = index.counts.unionByName(_count(fresh)).groupBy(KEY)
     counts = reliable(merged.agg(F.sum("n_documents").alias("n_documents"), F.max("last_doc").alias("last_doc")))
+    shards, lines = index.shards, counts.count()
+    while lines > shards * shard_lines:
+        shards *= 2
     filters = _refresh_filters(index, counts, min_documents, shards)
-    return LineIndex(index.references.unionByName(fresh), counts, filters)
+    return LineIndex(index.references.unionByName(fresh), counts, filters, shards)
 
 
-def delete(index: LineIndex, docs: DataFrame, min_documents: int = MIN_DOCUMENTS, shards: int = SHARDS) -> LineIndex:
+def delete(index: LineIndex, docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> LineIndex:
     """The index without the given documents, with only the lines they held counted anew."""
     ids = docs.select(F.col("doc_id").cast("long")).distinct()
     touched = index.references.join(ids, "doc_id", "left_semi").select(KEY).distinct()
     references = reliable(index.references.join(ids, "doc_id", "left_anti"))
     counts = index.counts.join(touched, KEY, "left_anti").unionByName(_count(references.join(touched, KEY, "left_semi")))
     counts = reliable(counts)
-    return LineIndex(references, counts, _refresh_filters(index, counts, min_documents, shards))
+    return LineIndex(references, counts, _refresh_filters(index, counts, min_documents, index.shards), index.shards)
 
 
 def _through_filter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,12 +190,12 @@ def _through_filter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield part.select([*KEY, "doc_id"])
 
 
-def repeated_lines(
-    index: LineIndex, min_documents: int = MIN_DOCUMENTS, shards: int = SHARDS, salts: int = SALTS
-) -> DataFrame:
+def repeated_lines(index: LineIndex, min_documents: int = MIN_DOCUMENTS, task_pairs: int = TASK_PAIRS) -> DataFrame:
     """Per document, the keys of the lines it loses: common ones, except in the last document
     holding them. Salts spread a line that a large share of the documents hold."""
-    rows = index.references.select("*", _shard(shards), F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt"))
+    most = index.counts.agg(F.max("n_documents")).first()[0] or 0
+    salts = max(SALTS, -(-most // task_pairs))
+    rows = index.references.select("*", _shard(index.shards), F.pmod(F.xxhash64("doc_id"), F.lit(salts)).alias("salt"))
     filters = index.filters.select("shard", "slots", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
     tagged = rows.unionByName(filters, allowMissingColumns=True).withColumn("shard", F.col("shard") * salts + F.col("salt"))
     sent = tagged.repartition("shard").sortWithinPartitions("shard", F.col("k1").isNotNull())

@@ -48,6 +48,17 @@ def test_lines_match_plain_python_and_deletion_undoes_insertion(spark):
     assert found(docs.limit(0), index) == {}
 
 
+def test_shards_and_tasks_grow_with_the_lines(spark):
+    rows = list(enumerate(texts(), 1))
+    docs = frame(spark, texts())
+    start = line_dedup.insert(line_dedup.empty_index(spark), docs.where("doc_id <= 12"))
+    index = line_dedup.insert(start, docs.where("doc_id > 12"), shard_lines=0.05)
+    assert start.shards < index.shards
+    lost = line_dedup.drop_repeated(docs, index, task_pairs=1).select("doc.doc_id", "kept_text", "n_lines", "n_dropped").collect()
+    assert {r[0]: tuple(r[1:]) for r in lost} == brute(rows)
+    assert found(docs.where("doc_id <= 12"), line_dedup.delete(index, docs.where("doc_id > 12"))) == brute(rows[:12])
+
+
 def test_filter_keeps_added_keys_and_forgets_removed_ones():
     keys = np.random.default_rng(1).integers(0, 2**63, 20000).astype(np.uint64)
     own = CuckooFilter.sized(16000)
