@@ -23,6 +23,7 @@ def _append_new(spark: SparkSession, rows: DataFrame, path: str, key: str, parti
     """Append the rows whose key isn't stored yet. Their keys go to ``ids_path`` first, so a batch
     that is stopped in between and run again still appends and records all of them."""
     existing = read_if_present(spark, path)
+    existing = sinks.stored_rows(existing) if existing is not None and partitioned else existing
     fresh = rows if existing is None else entries.not_yet_present(rows, existing, key)
     if ids_path is not None:
         fresh.select(key).write.mode("append").parquet(ids_path)
