@@ -29,11 +29,16 @@ HEADLINE_SCHEMA = "ledger_id string, spent decimal(28,2), balance decimal(28,2)"
 
 def _upsert_by_book(spark: SparkSession, updated: DataFrame, path: str, keys: list[str], schema: str) -> None:
     """Replace the stored rows of the updated groups, rewriting only their books."""
-    books = updated.select("ledger_id").distinct()
-    stored = sinks.stored_rows(spark.read.schema(schema).parquet(path))
-    columns = stored.columns
-    unchanged = stored.join(books, "ledger_id", "left_semi").join(updated.select(*keys), keys, "left_anti")
-    sinks.save_books(spark, unchanged.unionByName(updated.select(*columns)), path, books)
+    # Kept, since every use would run the batch again.
+    updated = updated.persist()
+    try:
+        books = updated.select("ledger_id").distinct()
+        stored = sinks.stored_rows(spark.read.schema(schema).parquet(path))
+        columns = stored.columns
+        unchanged = stored.join(F.broadcast(books), "ledger_id", "left_semi").join(updated.select(*keys), keys, "left_anti")
+        sinks.save_books(spark, unchanged.unionByName(updated.select(*columns)), path, books)
+    finally:
+        updated.unpersist()
 
 
 def stream_monthly_balance(
@@ -53,7 +58,7 @@ def stream_monthly_balance(
         F.sum("amount").alias("_sum")
     )
     if not is_complete(spark, totals_path):
-        sinks.write_table(spark.createDataFrame([], TOTALS_SCHEMA), totals_path)
+        sinks.write_table(spark.createDataFrame([], TOTALS_SCHEMA), totals_path, books=books)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         updated = batch.select("ledger_id", "month", F.coalesce(F.col("_sum"), F.lit(0)).alias("net"))
@@ -91,8 +96,12 @@ def stream_month_headline(
     accepted, kept submissions are added to it for the books they change.
     """
     base = cashflow.month_headline(cashflow.flag_filter(ledger), books, as_of)
+    base_path = headline_path.rstrip("/") + "_start"
+    if not is_complete(spark, base_path):
+        sinks.write_table(base, base_path, books=books)
     if not is_complete(spark, headline_path):
-        sinks.write_table(base, headline_path)
+        start = sinks.stored_rows(spark.read.schema(HEADLINE_SCHEMA).parquet(base_path))
+        sinks.write_table(start, headline_path, books=books)
     stored_ids = ledger.select("txn_id").withColumn("_stored", F.lit(True))
     stream = file_stream(spark, entries_path, schemas.CASH_ENTRIES, files_per_batch).dropDuplicates(["entry_id"])
     cash_books = books_of_kind(books, "cash").withColumn("_book", F.lit(True))
@@ -109,9 +118,6 @@ def stream_month_headline(
     sums = month_rows.groupBy("ledger_id").agg(
         F.sum(expense_part("amount")).alias("_neg"), F.sum("amount").alias("_net")
     )
-    base_path = headline_path.rstrip("/") + "_start"
-    if not is_complete(spark, base_path):
-        sinks.write_table(base, base_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         start = sinks.stored_rows(spark.read.schema(HEADLINE_SCHEMA).parquet(base_path))
