@@ -71,13 +71,14 @@ def apply_batch(
         # The books are fixed before either table is rewritten.
         touched = touched.distinct().persist(StorageLevel.MEMORY_AND_DISK)
         touched.count()
+        among = F.broadcast(touched)
         merged = edits.apply_changes(
-            table.join(touched, "ledger_id", "left_semi"), newer, key, columns, true_by_default
+            table.join(among, "ledger_id", "left_semi"), newer, key, columns, true_by_default
         )
         sinks.save_books(spark, merged, table_path, touched)
         winners = newer.select(*batch.columns)
         if state is not None:
-            kept = state.join(touched, "ledger_id", "left_semi").join(keys, key, "left_anti")
+            kept = state.join(among, "ledger_id", "left_semi").join(keys, key, "left_anti")
             winners = kept.select(*batch.columns).unionByName(winners)
         sinks.save_books(spark, winners, state_path, touched)
         touched.unpersist()
