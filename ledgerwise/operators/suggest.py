@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwise.operators.catalog import off_domain
+from ledgerwise.session import reliable
 
 # Words are maximal runs of letters or digits, compared in lower case.
 _NON_WORD = r"[^\p{L}\p{N}]+"
@@ -30,13 +31,12 @@ def words(text: F.Column) -> F.Column:
 def fit(train: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per-book word counts by category, and per-category row and word totals."""
     tokens = train.select("ledger_id", "category", F.explode(words(F.col("description"))).alias("word"))
-    word_counts = tokens.groupBy("ledger_id", "category", "word").agg(F.count(F.lit(1)).alias("n_cw"))
-    vocab = tokens.select("ledger_id", "word").distinct().groupBy("ledger_id").agg(
-        F.count(F.lit(1)).alias("vocab")
-    )
+    # Stored, since the other counts of words are sums over these, far fewer rows than words.
+    word_counts = reliable(tokens.groupBy("ledger_id", "category", "word").agg(F.count(F.lit(1)).alias("n_cw")))
+    vocab = word_counts.groupBy("ledger_id").agg(F.count_distinct("word").alias("vocab"))
+    cat_words = word_counts.groupBy("ledger_id", "category").agg(F.sum("n_cw").alias("w_c"))
     cat_rows = train.groupBy("ledger_id", "category").agg(F.count(F.lit(1)).alias("n_c"))
-    cat_words = tokens.groupBy("ledger_id", "category").agg(F.count(F.lit(1)).alias("w_c"))
-    book_rows = train.groupBy("ledger_id").agg(F.count(F.lit(1)).alias("n_b"))
+    book_rows = cat_rows.groupBy("ledger_id").agg(F.sum("n_c").alias("n_b"))
     priors = (
         cat_rows.join(cat_words, ["ledger_id", "category"], "left")
         .join(book_rows, "ledger_id")

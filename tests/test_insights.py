@@ -141,6 +141,18 @@ def test_money_weighted_return_simple_cases(spark):
     assert got["p3"].n_flows == 0 and got["p3"].rate is None
 
 
+def test_descriptions_are_split_into_words_once(spark):
+    rows = [("a", "food", "Bakery bread"), ("a", "food", "bakery"), ("a", "rent", "flat"), ("a", "gifts", None), ("b", "food", "bread")]
+    train = spark.createDataFrame(rows, "ledger_id string, category string, description string")
+    counts, priors = suggest.fit(train)
+    assert "explode" not in priors._jdf.queryExecution().optimizedPlan().toString()
+    assert {tuple(r) for r in counts.collect()} == {
+        ("a", "food", "bakery", 2), ("a", "food", "bread", 1), ("a", "rent", "flat", 1), ("b", "food", "bread", 1)}
+    found = {(r.ledger_id, r.category): (round(math.exp(r.log_prior), 6), round(math.exp(r.log_norm))) for r in priors.collect()}
+    # The share of the book's rows, and the category's words plus the book's distinct ones.
+    assert found == {("a", "food"): (0.5, 6), ("a", "rent"): (0.25, 4), ("a", "gifts"): (0.25, 3), ("b", "food"): (1.0, 2)}
+
+
 def test_suggestions_beat_the_majority_class_on_held_out_rows(spark):
     path = data_dir("sf0.01")
     ledger = insights.clean_ledger(spark, path)
