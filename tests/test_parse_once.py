@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerwise.plans import cash_reports, jobs
 from ledgerwise.plans.inputs import clean_ledger, clean_positions
+from ledgerwise.sources import sinks
 from tests.conftest import data_dir
 
 
@@ -12,3 +14,26 @@ from tests.conftest import data_dir
 def test_each_date_cell_is_parsed_once(spark, rows, dates):
     plan = rows(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("as date)") == dates
+
+
+@pytest.mark.parametrize("job", [jobs.ingest_cash_sheets, jobs.ingest_holding_sheets, jobs.nightly_cash_refresh, jobs.nightly_portfolio_refresh])
+def test_jobs_keep_no_rows_between_their_writes(spark, scratch_dir, monkeypatch, job):
+    def kept():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    write, before, found = sinks.write_table, kept(), []
+
+    def watched(*args, **named):
+        write(*args, **named)
+        found.append(kept() - before)
+
+    monkeypatch.setattr(sinks, "write_table", watched)
+    job(spark, data_dir("sf0.001"), scratch_dir)
+    assert len(found) > 1 and not any(found)
+
+
+def test_the_dashboard_reads_the_sheets_once(spark, scratch_dir, monkeypatch):
+    read, calls = cash_reports.kept_rows, []
+    monkeypatch.setattr(cash_reports, "kept_rows", lambda *args: calls.append(args) or read(*args))
+    jobs.cash_dashboard(spark, data_dir("sf0.001"), "2025-06-15", out_dir=scratch_dir)
+    assert len(calls) == 1
