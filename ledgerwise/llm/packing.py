@@ -36,7 +36,7 @@ from ledgerwise.session import reliable
 MAX_TOKENS = 4096
 END_MARK = 1
 TOKENIZER = "word_bpe_49k.json"
-CACHE_BYTES = 250 << 20
+CACHE_BYTES = 96 << 20  # a Python worker keeps them while it runs later jobs, beside what those need
 ENTRY_BYTES = 200  # what Python needs for an entry besides its text and ids
 
 _SIGNS_AFTER = re.compile(r"(.*[^\W\d_])([!-&(-/:-@[-`{-~]+)", re.DOTALL)

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACES = r"[\x20\x09-\x0D]+"
-SLICE_BYTES = 2 << 20
+# Numbers for every byte of a slice take some fifty times its size, in each Python worker.
+SLICE_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
