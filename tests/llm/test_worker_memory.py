@@ -30,7 +30,7 @@ def test_words_kept_between_jobs_take_little_memory():
     try:
         for i in range(0, 1_000_000, 1000):
             for n in range(i, i + 1000):
-                known._keep(f"word{n}", b"12345678")
+                known._keep(f"word{n}", n.to_bytes(8))
             known.encode("word")
         assert tracemalloc.get_traced_memory()[1] < 120 << 20
     finally:
