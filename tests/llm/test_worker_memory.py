@@ -32,6 +32,6 @@ def test_words_kept_between_jobs_take_little_memory():
             for n in range(i, i + 1000):
                 known._keep(f"word{n}", n.to_bytes(8))
             known.encode("word")
-        assert tracemalloc.get_traced_memory()[1] < 120 << 20
+        assert tracemalloc.get_traced_memory()[1] < 80 << 20
     finally:
         tracemalloc.stop()
