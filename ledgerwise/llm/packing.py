@@ -27,7 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from ledgerwise.llm.ranks import number_within
 from ledgerwise.llm.text import documents, slices
@@ -39,6 +39,8 @@ TOKENIZER = "word_bpe_49k.json"
 CACHE_BYTES = 96 << 20  # a Python worker keeps them while it runs later jobs, beside what those need
 ENTRY_BYTES = 200  # what Python needs for an entry besides its text and ids
 
+_LATIN = re.compile("[\0-ÿ]*")
+_WORD = re.compile("[a-zß-öø-ÿ]+")
 _SIGNS_AFTER = re.compile(r"(.*[^\W\d_])([!-&(-/:-@[-`{-~]+)", re.DOTALL)
 _PLACES = "length int, first long, last long, uses int, sequence long, offsets array<int>"
 
@@ -48,7 +50,9 @@ class WordIds(dict):
 
     The tokenizer drops white space and case and joins nothing across white space, so the ids
     of a text are those of its chunks in order. Nor does it join letters and the signs after
-    them, apart from apostrophes, so a word is encoded once whatever signs follow it.
+    them, apart from apostrophes, so a word is encoded once whatever signs follow it. A word of
+    lower-case Latin letters has nothing to normalize or split, so it goes straight to the
+    tokenizer's model, which knows letters beyond ASCII by a spelling of their bytes.
     """
 
     def __init__(self, path: str):
@@ -56,17 +60,24 @@ class WordIds(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
         self.tokenizer, self.bytes = Tokenizer.from_file(path), 0
         self.special = [x.content.lower() for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.model, spell = self.tokenizer.model, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.spelling = {n: spell.pre_tokenize_str(chr(n))[0][0] for n in range(ord("a"), ord("ÿ") + 1)}
 
     def __missing__(self, chunk: str) -> bytes:
-        unit = chunk.lower() if chunk.isascii() else chunk
+        if _WORD.fullmatch(chunk):
+            spelled = chunk if chunk.isascii() else chunk.translate(self.spelling)
+            return self._keep_ids(chunk, [token.id for token in self.model.tokenize(spelled)])
+        unit = chunk.lower() if _LATIN.fullmatch(chunk) else chunk
         if any(mark in unit.lower() for mark in self.special):
             unit = chunk
         elif cut := _SIGNS_AFTER.fullmatch(unit):
             return self._keep(chunk, self[cut[1]] + self[cut[2]])
         if unit != chunk:
             return self._keep(chunk, self[unit])
-        found = self.tokenizer.encode(unit, add_special_tokens=False).ids
-        return self._keep(chunk, pack_ids(f"<{len(found)}I", *found))
+        return self._keep_ids(chunk, self.tokenizer.encode(unit, add_special_tokens=False).ids)
+
+    def _keep_ids(self, chunk: str, ids: list[int]) -> bytes:
+        return self._keep(chunk, pack_ids(f"<{len(ids)}I", *ids))
 
     def _keep(self, chunk: str, ids: bytes) -> bytes:
         self[chunk] = ids

@@ -36,6 +36,28 @@ def test_pieces_join_to_the_ids_of_the_whole_text(spark):
     assert len(filled) <= 1 + -(-sum(map(len, expected.values())) // 512)
 
 
+def test_latin_words_have_the_ids_of_the_whole_text():
+    known, letters = packing.WordIds(packing.default_tokenizer()), [*map(chr, range(256)), *"aeinorst" * 20, *"éüßñ" * 10]
+    rng = random.Random(5)
+    for _ in range(300):
+        text = "".join(rng.choices([*letters, " "], k=200))
+        assert known.encode(text).tolist() == known.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_plain_words_skip_normalizing_and_splitting(monkeypatch):
+    known, encoded = packing.WordIds(packing.default_tokenizer()), []
+
+    class Watched:
+        def encode(self, text, **options):
+            encoded.append(text)
+            return whole.encode(text, **options)
+
+    whole, text = known.tokenizer, "Größe, straße. " + " ".join(f"Élan{a}{b}, {a}{b}{a}." for a in "aeiou" for b in "bcdfg")
+    monkeypatch.setattr(known, "tokenizer", Watched())
+    assert known.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert sorted(encoded) == [",", "."]
+
+
 def test_plan_uses_each_piece_once_and_wastes_little():
     rng = random.Random(3)
     counts = {}
